@@ -36,13 +36,13 @@ with_minutes AS (
     SELECT *,
         round(CAST(CAST(((floor(epoch_us(tpep_dropoff_datetime) / 1000000.0)
                          - floor(epoch_us(tpep_pickup_datetime) / 1000000.0)) / 60.0) AS VARCHAR)
-                   AS DECIMAL(38, 10)), 2)::DOUBLE AS trip_duration_minutes
+                   AS DECIMAL(38, 20)), 2)::DOUBLE AS trip_duration_minutes
     FROM valid
 ),
 enriched AS (
     SELECT *,
         CASE WHEN trip_duration_minutes > 0
-             THEN round(CAST(CAST(trip_distance / (trip_duration_minutes / 60.0) AS VARCHAR) AS DECIMAL(38, 10)), 2)::DOUBLE
+             THEN round(CAST(CAST(trip_distance / (trip_duration_minutes / 60.0) AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE
              ELSE 0.0 END AS average_speed_mph,
         CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
         CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_day_of_week,
