@@ -40,7 +40,8 @@ def lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.silver_trips(trips(spark, data_dir))
+    """Silver trips of the folder's trip feed, from the stored table when current."""
+    return layers.current_silver(spark, _path(data_dir, "trip_records"), store_for(spark, data_dir))
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, CleaningRules, TableSettings, TripColumns, checkpoint_dir
 from ..operators import cleaning, metrics, profiling, revisions
 from ..sources.feeds import read_trip_feed, require_columns
+from ..sources.fingerprint import source_fingerprint
 from ..sources.tables import TableStore
 
 log = logging.getLogger("faretrail")
@@ -53,7 +54,10 @@ def land_bronze(
     outside the reversing vendor, and negative amounts outside it.
     """
     raw = read_trip_feed(spark, source_path)
-    return land_bronze_frame(raw, store, cols, rules)
+    store.set_marker("bronze", "")
+    result = land_bronze_frame(raw, store, cols, rules)
+    store.set_marker("bronze", source_fingerprint(spark, source_path))
+    return result
 
 
 def land_bronze_frame(
@@ -71,7 +75,7 @@ def land_bronze_frame(
         "bronze_unexpected_duplicate_keys": profiling.unexpected_duplicate_keys(raw, cols, rules),
         "bronze_negative_amounts": profiling.unexpected_negative_amounts(raw, cols, rules),
     }
-    stored = {name: store.replace(df, name) for name, df in audits.items()}
+    stored = store.replace_many(audits)
     bronze = store.replace(raw, "bronze")
     shape = stored["bronze_shape"].first()
     log.info(
@@ -100,7 +104,11 @@ def refresh_silver(
     outlier sample are all read from that table.
     """
     bronze = store.read("bronze")
-    return refresh_silver_frame(bronze, store, cols, rules, sample_size)
+    source = store.marker("bronze") or ""
+    store.set_marker("silver", "")
+    result = refresh_silver_frame(bronze, store, cols, rules, sample_size)
+    store.set_marker("silver", source)
+    return result
 
 
 def refresh_silver_frame(
@@ -124,20 +132,19 @@ def refresh_silver_frame(
         *trip_cols, F.col("_stage").alias("reject_stage")
     )
     copies = bronze.exceptAll(survivors).withColumn("reject_stage", F.lit(cleaning.STAGES[0]))
-    rejected = store.replace(copies.unionByName(failed), "rejected")
-
-    funnel = _funnel_from_staged(staged)
     outliers = cleaning.add_trip_features(
         staged.filter(F.col("_stage") == cleaning.STAGES[3]).select(*trip_cols), cols
     ).limit(sample_size)
-    reports_ = {
-        "silver_funnel": store.replace(funnel, "silver_funnel"),
-        "silver_nulls_after_dedup": store.replace(profiling.columns_with_nulls(survivors), "silver_nulls_after_dedup"),
-        "silver_outlier_sample": store.replace(outliers, "silver_outlier_sample"),
-        "rejected": rejected,
-    }
-    # A freshly built silver has no revisions merged into it yet.
-    store.replace(_no_applied_revisions(bronze, cols), "applied_revisions")
+    reports_ = store.replace_many(
+        {
+            "rejected": copies.unionByName(failed),
+            "silver_funnel": _funnel_from_staged(staged),
+            "silver_nulls_after_dedup": profiling.columns_with_nulls(survivors),
+            "silver_outlier_sample": outliers,
+            # A freshly built silver has no revisions merged into it yet.
+            "applied_revisions": _no_applied_revisions(bronze, cols),
+        }
+    )
     for row in reports_["silver_funnel"].orderBy("step").collect():
         log.info("silver %s: %s in, %s removed, %s out", row["stage"], row["rows_in"], row["rows_removed"], row["rows_out"])
     return LayerResult(silver, reports_)
@@ -233,7 +240,7 @@ def refresh_gold(store: TableStore, cols: TripColumns = DEFAULT_COLUMNS) -> Laye
     once; the headline facts are read from the written tables.
     """
     silver = store.read("silver")
-    written = {name: store.replace(df, name) for name, df in gold_frames(silver, cols).items()}
+    written = store.replace_many(gold_frames(silver, cols))
     facts = headline_facts(written["hourly_metrics"], written["time_of_day_metrics"])
     return LayerResult(facts, written)
 
@@ -288,6 +295,35 @@ def merge_revisions_into_silver(
     checkpoint_dir(store.spark)
     new_silver = new_silver.checkpoint(eager=True)
     new_applied = new_applied.checkpoint(eager=True)
+    # Silver now holds revised trips: it is no longer the plain silver of its source.
+    store.set_marker("silver", "revised")
     stored = store.replace(new_silver, "silver")
     store.replace(new_applied, "applied_revisions")
     return stored
+
+
+def current_silver(
+    spark: SparkSession,
+    source_path: str,
+    store: TableStore,
+    cols: TripColumns = DEFAULT_COLUMNS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The stored silver table when it was built from the current raw files,
+    otherwise silver rebuilt from them (and stored).
+
+    The marker holds a fingerprint of the raw files (names, lengths,
+    modification times); it is cleared before a rebuild and set after it, so a
+    stop part-way never leaves a stale table marked current. Reports and
+    consumers of silver then read the stored table instead of repeating the
+    dedup shuffle over the raw feed.
+    """
+    fingerprint = source_fingerprint(spark, source_path)
+    if fingerprint and store.marker("silver") == fingerprint and store.exists("silver"):
+        return store.read("silver")
+    raw = read_trip_feed(spark, source_path)
+    store.set_marker("silver", "")
+    silver = store.replace(cleaning.silver_trips(raw, cols, rules), "silver")
+    store.replace(_no_applied_revisions(raw, cols), "applied_revisions")
+    store.set_marker("silver", fingerprint)
+    return silver

@@ -1,0 +1,31 @@
+"""Fingerprints of input files, so a derived table can tell whether it is
+still current.
+
+A fingerprint lists every data file under a path with its length and
+modification time, read from the file system's metadata (no data is read).
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import SparkSession
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return ""
+    entries = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().toString()
+        base = status.getPath().getName()
+        if base.startswith("_") or base.startswith("."):
+            continue
+        entries.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()

@@ -9,6 +9,8 @@ which makes every job safe to rerun from its start.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import TableSettings, checkpoint_dir
@@ -56,15 +58,50 @@ class TableStore:
             return True
         return any(f.replace("file://", "").replace("file:", "").startswith(target + "/") for f in files)
 
+    def replace_many(self, frames: dict, parallel: int = 4) -> dict:
+        """Replace several independent tables, submitting their jobs concurrently.
+
+        Small jobs (audits, reports) then share the executors instead of
+        running one after another; each write is still a full replace.
+        """
+        if len(frames) <= 1 or parallel <= 1:
+            return {role: self.replace(df, role) for role, df in frames.items()}
+        with ThreadPoolExecutor(max_workers=min(parallel, len(frames))) as pool:
+            futures = {role: pool.submit(self.replace, df, role) for role, df in frames.items()}
+            return {role: f.result() for role, f in futures.items()}
+
+    def _fs_path(self, text: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(text)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _marker_path(self, role: str) -> str:
+        return f"{self.settings.root.rstrip('/')}/{self.settings.namespace}/_markers/{self.settings.name(role)}"
+
+    def set_marker(self, role: str, value: str) -> None:
+        """Record which input a table was built from (a small text file beside the tables)."""
+        path, fs = self._fs_path(self._marker_path(role))
+        out = fs.create(path, True)
+        out.write(bytearray(value.encode()))
+        out.close()
+
+    def marker(self, role: str) -> str | None:
+        path, fs = self._fs_path(self._marker_path(role))
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            return str(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def read(self, role: str) -> DataFrame:
         return self.spark.read.format(self.settings.fmt).load(self.settings.path(role))
 
     def exists(self, role: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.settings.path(role))
-        fs = path.getFileSystem(jsc.hadoopConfiguration())
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.settings.path(role) + "/_SUCCESS")))
+        """True when the table's last write completed."""
+        path, fs = self._fs_path(self.settings.path(role) + "/_SUCCESS")
+        return bool(fs.exists(path))
 
     def drop(self, roles) -> None:
         """Drop catalog entries if they exist (files stay; the next replace rewrites them)."""
