@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import settings_for
-from ..operators import cleaning, metrics, profiling, quantiles, reports, revisions, zones
+from ..operators import cleaning, graph, metrics, profiling, quantiles, reports, revisions, zones
 from ..sources import feeds
 from ..sources.tables import TableStore
 from . import layers
@@ -371,3 +371,14 @@ def silver_upsert_revisions(spark, data_dir):
     layers.land_bronze(spark, _path(data_dir, "trip_records"), store)
     layers.refresh_silver(store)
     return layers.merge_revisions_into_silver(store, trip_revision_feed(spark, data_dir))
+
+
+# Zone graphs.
+
+
+def zone_flow_rank(spark, data_dir):
+    return graph.zone_flow_rank(silver(spark, data_dir))
+
+
+def route_graph_components(spark, data_dir):
+    return graph.route_graph_components(silver(spark, data_dir))
