@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import settings_for
-from ..operators import cleaning, graph, metrics, profiling, quantiles, reports, revisions, zones
+from ..operators import cleaning, graph, metrics, models, profiling, quantiles, reports, revisions, zones
 from ..sources import feeds
 from ..sources.tables import TableStore
 from . import layers
@@ -382,3 +382,22 @@ def zone_flow_rank(spark, data_dir):
 
 def route_graph_components(spark, data_dir):
     return graph.route_graph_components(silver(spark, data_dir))
+
+
+# Models.
+
+
+def trip_duration_model(spark, data_dir):
+    return models.trip_duration_model(silver(spark, data_dir))
+
+
+def fare_estimate_model(spark, data_dir):
+    return models.fare_estimate_model(silver(spark, data_dir))
+
+
+def zone_demand_forecast(spark, data_dir):
+    return models.zone_demand_forecast(silver(spark, data_dir))
+
+
+def fare_anomaly_clusters(spark, data_dir):
+    return models.fare_anomaly_clusters(silver(spark, data_dir))
