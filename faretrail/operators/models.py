@@ -184,21 +184,30 @@ def _history_window(counts: DataFrame, target: DataFrame, days: int) -> DataFram
     return counts.join(F.broadcast(dates), "pickup_date")
 
 
+def _signed_log(c: str):
+    x = F.col(c).cast("double")
+    return F.signum(x) * F.log1p(F.abs(x))
+
+
 def fare_anomaly_clusters(
     silver: DataFrame,
     k: int = 8,
     threshold_sd: float = 3.0,
+    min_cluster_share: float = 0.001,
     cols: TripColumns = DEFAULT_COLUMNS,
 ) -> DataFrame:
     """Cluster trips by fare, distance, duration and speed; flag unusual fares.
 
-    Features are standardised and clustered with k-means (k clusters, fixed
-    seed). A trip's anomaly score is its distance to its cluster's centre; it
-    is flagged when the score exceeds the cluster's mean score by
-    threshold_sd standard deviations. This catches fares that are plausible
-    on their own but not for the trip's distance and duration, which the
-    fixed outlier rules do not test. The per-cluster statistics are k rows,
-    attached with a broadcast.
+    The four measures are taken on a signed log scale (so a few extreme
+    values cannot pull the clusters), standardised and clustered with
+    k-means (k clusters, fixed seed). A trip's anomaly score is its distance
+    to its cluster's centre; it is flagged when the score exceeds the
+    cluster's mean score by threshold_sd standard deviations, or when its
+    cluster holds fewer than min_cluster_share of all trips (a handful of
+    extreme trips can form a cluster of their own). This catches fares that
+    are plausible on their own but not for the trip's distance and duration,
+    which the fixed outlier rules do not test. The per-cluster statistics are
+    k rows, attached with a broadcast.
     """
     feats = silver.select(
         *cols.key,
@@ -206,9 +215,13 @@ def fare_anomaly_clusters(
         cols.distance,
         "trip_duration_minutes",
         "average_speed_mph",
+        _signed_log(cols.fare).alias("_l_fare"),
+        _signed_log(cols.distance).alias("_l_miles"),
+        _signed_log("trip_duration_minutes").alias("_l_minutes"),
+        _signed_log("average_speed_mph").alias("_l_speed"),
     )
     assembler = VectorAssembler(
-        inputCols=[cols.fare, cols.distance, "trip_duration_minutes", "average_speed_mph"],
+        inputCols=["_l_fare", "_l_miles", "_l_minutes", "_l_speed"],
         outputCol="_raw",
         handleInvalid="keep",
     )
@@ -231,11 +244,14 @@ def fare_anomaly_clusters(
     )
     scored = scored.withColumn("anomaly_score", score)
     stats = scored.groupBy("cluster").agg(
-        F.avg("anomaly_score").alias("_mean"), F.stddev_samp("anomaly_score").alias("_sd")
+        F.avg("anomaly_score").alias("_mean"),
+        F.stddev_samp("anomaly_score").alias("_sd"),
+        F.count(F.lit(1)).alias("_size"),
     )
+    stats = stats.withColumn("_share", F.col("_size") / F.sum("_size").over(Window.partitionBy()))
+    far = F.coalesce(F.col("anomaly_score") > F.col("_mean") + F.lit(threshold_sd) * F.col("_sd"), F.lit(False))
     flagged = scored.join(F.broadcast(stats), "cluster").withColumn(
-        "is_anomaly",
-        F.coalesce(F.col("anomaly_score") > F.col("_mean") + F.lit(threshold_sd) * F.col("_sd"), F.lit(False)),
+        "is_anomaly", far | (F.col("_share") < F.lit(min_cluster_share))
     )
     return flagged.select(
         *cols.key,
