@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ..config import DEFAULT_COLUMNS, TripColumns
 from ..functions import features as fx
-from ..functions.measures import exact_mean, exact_sum, share
+from ..functions.measures import combine_parts, exact_mean, exact_sum, share, sum_parts
 
 
 def _trips():
@@ -128,27 +127,17 @@ def summary_metrics(silver: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> D
 def rolling_7day_revenue(silver: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Trips and revenue over [d - 6 days, d] for each pickup date present.
 
-    Trips are aggregated to one row per day first (exact decimal partial
-    sums); the trailing window then runs over the short daily series, ranged
+    Trips are aggregated to one row per day first (exact partial sums);
+    the trailing window then runs over the short daily series, ranged
     on the day number so that days without trips still count toward the
     seven.
     """
-    total = F.col(cols.total).cast("double")
-    exact = total.try_cast(DecimalType(38, 10))
-    rest = F.when(total.isNotNull() & exact.isNull(), total)
+    h, r, x = sum_parts(cols.total)
     days = silver.groupBy(F.to_date(cols.pickup).alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(exact).alias("s_exact"),
-        F.sum(rest).alias("s_rest"),
+        F.count(F.lit(1)).alias("n"), h.alias("s_h"), r.alias("s_r"), x.alias("s_x")
     )
     w = Window.orderBy(F.unix_date("pickup_date")).rangeBetween(-6, 0)
-    s_exact = F.sum("s_exact").over(w)
-    s_rest = F.sum("s_rest").over(w)
-    revenue = (
-        F.when(s_rest.isNull(), s_exact.cast("double"))
-        .when(s_exact.isNull(), s_rest)
-        .otherwise(s_exact.cast("double") + s_rest)
-    )
+    revenue = combine_parts(F.sum("s_h").over(w), F.sum("s_r").over(w), F.sum("s_x").over(w))
     return days.select(
         "pickup_date",
         F.sum("n").over(w).cast("bigint").alias("trips_7d"),
