@@ -30,18 +30,21 @@ def _zones(edges: DataFrame) -> DataFrame:
 def zone_flow_rank(
     silver: DataFrame,
     damping: float = 0.85,
-    max_steps: int = 300,
+    max_steps: int = 400,
     tolerance: float = 1e-12,
-    steps_per_checkpoint: int = 20,
+    steps_per_checkpoint: int = 10,
     cols: TripColumns = DEFAULT_COLUMNS,
 ) -> DataFrame:
     """Stationary visit share of a rider who follows trips (PageRank).
 
     r(v) = (1 - d)/N + d * (sum over u of r(u) w(u,v)/W(u) + dangling mass / N),
-    where zones without outgoing trips spread their share evenly. Power
-    iteration from the uniform vector; after every block of steps the
-    largest change is measured and the loop stops once it is below
-    tolerance (the error then shrinks by the damping factor per step).
+    where zones without outgoing trips spread their share evenly. Because
+    dangling zones spread exactly like the teleport term, r is the solution x
+    of x(v) = (1 - d)/N + d * sum over u of x(u) w(u,v)/W(u), scaled to sum to
+    1; so each step is one join of the shares with the route table and one
+    aggregation, with no global term. Iteration starts from the uniform
+    vector and stops once the largest change over a block of steps is below
+    tolerance (the error shrinks by the damping factor per step).
     """
     spark = silver.sparkSession
     checkpoint_dir(spark)
@@ -52,44 +55,35 @@ def zone_flow_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "LocationID int, flow_rank double")
-    # Every zone plus one row (node null) that collects the dangling mass.
-    targets = nodes.select("node").union(spark.range(1).select(F.lit(None).cast(nodes.schema["node"].dataType).alias("node")))
-    targets = targets.checkpoint()
-    whole = Window.partitionBy()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("r"))
-
-    def step(ranks: DataFrame) -> DataFrame:
-        # Each zone sends r * p along its routes; a zone without routes sends
-        # its whole share to the null target, to be spread over all zones.
-        sent = ranks.withColumnRenamed("node", "src").join(probs, "src", "left").select(
-            F.col("dst").alias("node"), (F.col("r") * F.coalesce(F.col("p"), F.lit(1.0))).alias("c")
+    base = F.lit((1.0 - damping) / n)
+    x = nodes.select("node", base.alias("x"))
+    def step(x: DataFrame) -> DataFrame:
+        inflow = (
+            x.withColumnRenamed("node", "src")
+            .join(probs, "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
         )
-        received = sent.groupBy("node").agg(F.sum("c").alias("_in"))
-        # Null-safe on the zone id, so the null target meets the dangling mass.
-        joined = targets.alias("t").join(
-            received.alias("x"), F.col("t.node").eqNullSafe(F.col("x.node")), "left"
-        ).select(F.col("t.node").alias("node"), F.col("x._in").alias("_in"))
-        spread = F.sum(F.when(F.col("node").isNull(), F.col("_in"))).over(whole) / F.lit(n)
-        new_r = F.lit((1.0 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) + F.coalesce(spread, F.lit(0.0))
+        return nodes.join(inflow, "node", "left").select(
+            "node", (base + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")
         )
-        return joined.select("node", new_r.alias("r")).filter(F.col("node").isNotNull())
 
     done = 0
     while done < max_steps:
-        prev = ranks
+        prev = x
         for _ in range(steps_per_checkpoint):
-            ranks = step(ranks)
-        ranks = ranks.checkpoint()
+            x = step(x)
+        x = x.checkpoint()
         done += steps_per_checkpoint
         change = (
-            ranks.join(prev.select("node", F.col("r").alias("_old")), "node")
-            .agg(F.max(F.abs(F.col("r") - F.col("_old"))))
+            x.join(prev.select("node", F.col("x").alias("_old")), "node")
+            .agg(F.max(F.abs(F.col("x") - F.col("_old"))))
             .first()[0]
         )
         if change is not None and change < tolerance:
             break
-    return ranks.select(F.col("node").cast("int").alias("LocationID"), F.col("r").alias("flow_rank"))
+    total = F.sum("x").over(Window.partitionBy())
+    return x.select(F.col("node").cast("int").alias("LocationID"), (F.col("x") / total).alias("flow_rank"))
 
 
 def route_graph_components(
