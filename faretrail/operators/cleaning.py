@@ -207,3 +207,35 @@ def rejected_trips(
 
 def silver_columns(df_columns) -> list[str]:
     return list(df_columns) + list(FEATURE_COLUMNS)
+
+
+def vendor_cleaning_quality(
+    raw: DataFrame, cols: TripColumns = DEFAULT_COLUMNS, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per vendor (null its own group): raw rows, rows removed by each silver
+    stage, silver rows and the share kept.
+
+    The vendor is part of the trip key, so every removed copy belongs to
+    exactly one vendor. One pass: the dedup aggregate counts each key's
+    copies, and the survivors are tagged with their first failing stage.
+    """
+    deduped = dedup_trips(raw, cols, copies_column="_copies")
+    stage = first_failed_stage(deduped, cols, rules)
+    per_vendor = deduped.select(cols.vendor, "_copies", stage.alias("_stage")).groupBy(cols.vendor).agg(
+        F.sum("_copies").cast("bigint").alias("raw_rows"),
+        F.count(F.lit(1)).alias("_survivors"),
+        F.count_if(F.col("_stage") == STAGES[1]).alias("critical_nulls_removed"),
+        F.count_if(F.col("_stage") == STAGES[2]).alias("validity_removed"),
+        F.count_if(F.col("_stage") == STAGES[3]).alias("outliers_removed"),
+        F.count_if(F.col("_stage").isNull()).alias("silver_rows"),
+    )
+    return per_vendor.select(
+        cols.vendor,
+        "raw_rows",
+        (F.col("raw_rows") - F.col("_survivors")).alias("dedup_removed"),
+        "critical_nulls_removed",
+        "validity_removed",
+        "outliers_removed",
+        "silver_rows",
+        (F.col("silver_rows") / F.col("raw_rows")).alias("kept_share"),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_COLUMNS, TripColumns
+from ..config import DEFAULT_COLUMNS, FARE_COMPONENTS, TripColumns
 from ..functions import features as fx
 from ..functions.measures import combine_parts, exact_mean, exact_sum, share, sum_parts
 
@@ -251,3 +251,17 @@ def top_zones_per_day(silver: DataFrame, k: int = 5, cols: TripColumns = DEFAULT
         .filter(F.col("zone_rank") <= k)
         .select("pickup_date", F.col("zone_rank").cast("int"), cols.pickup_zone, "total_trips")
     )
+
+
+def fare_component_daily(silver: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Per pickup date: trips and the sum of each fare component and the total.
+
+    Follows how fees and surcharges move over the period; null parts are
+    skipped and a NaN part makes its day's sum NaN.
+    """
+    parts = [c for c in FARE_COMPONENTS if c in silver.columns]
+    return (
+        silver.groupBy(F.to_date(cols.pickup).alias("pickup_date"))
+        .agg(_trips(), *[exact_sum(c).alias(f"sum_{c}") for c in parts], exact_sum(cols.total).alias("sum_total_amount"))
+        .orderBy("pickup_date")
+    )

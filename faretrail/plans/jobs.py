@@ -401,3 +401,14 @@ def zone_demand_forecast(spark, data_dir):
 
 def fare_anomaly_clusters(spark, data_dir):
     return models.fare_anomaly_clusters(silver(spark, data_dir))
+
+
+# Further audits and rollups.
+
+
+def vendor_cleaning_quality(spark, data_dir):
+    return cleaning.vendor_cleaning_quality(trips(spark, data_dir))
+
+
+def fare_component_daily(spark, data_dir):
+    return metrics.fare_component_daily(silver(spark, data_dir))

@@ -10,6 +10,7 @@ beside the layer they describe, so they can be queried like the data.
 from __future__ import annotations
 
 import logging
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,16 @@ from ..sources.tables import TableStore
 
 log = logging.getLogger("faretrail")
 
+# One rebuild of a given silver table at a time within this process, so
+# queries running in parallel threads share one rebuild instead of racing.
+_REBUILD_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _rebuild_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _REBUILD_LOCKS.setdefault(path, threading.Lock())
+
 GOLD_TABLES = (
     "daily_metrics",
     "hourly_metrics",
@@ -319,11 +330,12 @@ def current_silver(
     dedup shuffle over the raw feed.
     """
     fingerprint = source_fingerprint(spark, source_path)
-    if fingerprint and store.marker("silver") == fingerprint and store.exists("silver"):
-        return store.read("silver")
-    raw = read_trip_feed(spark, source_path)
-    store.set_marker("silver", "")
-    silver = store.replace(cleaning.silver_trips(raw, cols, rules), "silver")
-    store.replace(_no_applied_revisions(raw, cols), "applied_revisions")
-    store.set_marker("silver", fingerprint)
-    return silver
+    with _rebuild_lock(store.settings.path("silver")):
+        if fingerprint and store.marker("silver") == fingerprint and store.exists("silver"):
+            return store.read("silver")
+        raw = read_trip_feed(spark, source_path)
+        store.set_marker("silver", "")
+        silver = store.replace(cleaning.silver_trips(raw, cols, rules), "silver")
+        store.replace(_no_applied_revisions(raw, cols), "applied_revisions")
+        store.set_marker("silver", fingerprint)
+        return silver
