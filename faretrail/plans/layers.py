@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, CleaningRules, TableSettings, TripColumns, checkpoint_dir
 from ..operators import cleaning, metrics, profiling, revisions
 from ..sources.feeds import read_trip_feed, require_columns
-from ..sources.fingerprint import source_fingerprint
+from ..sources.fingerprint import build_key
 from ..sources.tables import TableStore
 
 log = logging.getLogger("faretrail")
@@ -51,23 +51,48 @@ class LayerResult:
     reports: dict
 
 
+BRONZE_AUDITS = (
+    "bronze_shape",
+    "bronze_profile",
+    "bronze_null_counts",
+    "bronze_duplicate_keys",
+    "bronze_unexpected_duplicate_keys",
+    "bronze_negative_amounts",
+)
+SILVER_REPORTS = ("rejected", "silver_funnel", "silver_nulls_after_dedup", "silver_outlier_sample", "applied_revisions")
+
+
+def _current(store: TableStore, role: str, key: str, tables) -> bool:
+    """The stage's tables are complete and were built from exactly this input."""
+    return bool(key) and store.marker(role) == key and all(store.exists(t) for t in tables)
+
+
 def land_bronze(
     spark: SparkSession,
     source_path: str,
     store: TableStore,
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
+    force: bool = False,
 ) -> LayerResult:
     """Check the raw feed's required columns, store its audits, land it unchanged.
 
     The audits read the raw files, never feed the write, and are kept as
     tables: shape, column profile, null counts, repeated keys, repeated keys
     outside the reversing vendor, and negative amounts outside it.
+
+    The stage records a build key (raw file fingerprint, code, settings); when
+    its tables are complete for the same key it is not redone unless force is
+    set, so a restart after a stop resumes at the first incomplete stage. The
+    key is cleared before a rebuild, so a partial rebuild is never current.
     """
+    key = build_key(spark, source_path, cols, rules)
+    if not force and _current(store, "bronze", key, ("bronze",) + BRONZE_AUDITS):
+        return LayerResult(store.read("bronze"), {t: store.read(t) for t in BRONZE_AUDITS})
     raw = read_trip_feed(spark, source_path)
     store.set_marker("bronze", "")
     result = land_bronze_frame(raw, store, cols, rules)
-    store.set_marker("bronze", source_fingerprint(spark, source_path))
+    store.set_marker("bronze", key)
     return result
 
 
@@ -106,6 +131,7 @@ def refresh_silver(
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
     sample_size: int = 10,
+    force: bool = False,
 ) -> LayerResult:
     """Clean and enrich the stored bronze table into silver.
 
@@ -114,14 +140,23 @@ def refresh_silver(
     rejected rows, the stage funnel, the null report after dedup and the
     outlier sample are all read from that table.
     """
-    bronze = store.read("bronze")
     source = store.marker("bronze") or ""
+    key = _silver_key(source) if source else ""
+    if not force and _current(store, "silver_reports", key, ("silver",) + SILVER_REPORTS) and store.marker("silver") == key:
+        return LayerResult(store.read("silver"), {t: store.read(t) for t in SILVER_REPORTS})
+    bronze = store.read("bronze")
     store.set_marker("silver", "")
+    store.set_marker("silver_reports", "")
     result = refresh_silver_frame(bronze, store, cols, rules, sample_size)
-    store.set_marker("silver", source)
+    store.set_marker("silver", key)
+    store.set_marker("silver_reports", key)
     return result
 
 
+def _silver_key(bronze_key: str) -> str:
+    return f"silver:{bronze_key}"
+
+
 def refresh_silver_frame(
     bronze: DataFrame,
     store: TableStore,
@@ -244,14 +279,22 @@ def headline_facts(hourly: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def refresh_gold(store: TableStore, cols: TripColumns = DEFAULT_COLUMNS) -> LayerResult:
+def refresh_gold(store: TableStore, cols: TripColumns = DEFAULT_COLUMNS, force: bool = False) -> LayerResult:
     """Rebuild the seven gold tables from the stored silver table.
 
     Each aggregate reads only the silver columns it needs and is written
-    once; the headline facts are read from the written tables.
+    once; the headline facts are read from the written tables. Like the other
+    stages it is skipped when its tables are complete for the same silver.
     """
-    silver = store.read("silver")
-    written = store.replace_many(gold_frames(silver, cols))
+    silver_key = store.marker("silver") or ""
+    key = f"gold:{silver_key}" if silver_key and silver_key != "revised" else ""
+    if not force and _current(store, "gold", key, GOLD_TABLES):
+        written = {t: store.read(t) for t in GOLD_TABLES}
+    else:
+        store.set_marker("gold", "")
+        silver = store.read("silver")
+        written = store.replace_many(gold_frames(silver, cols))
+        store.set_marker("gold", key)
     facts = headline_facts(written["hourly_metrics"], written["time_of_day_metrics"])
     return LayerResult(facts, written)
 
@@ -308,6 +351,7 @@ def merge_revisions_into_silver(
     new_applied = new_applied.checkpoint(eager=True)
     # Silver now holds revised trips: it is no longer the plain silver of its source.
     store.set_marker("silver", "revised")
+    store.set_marker("silver_reports", "")
     stored = store.replace(new_silver, "silver")
     store.replace(new_applied, "applied_revisions")
     return stored
@@ -323,19 +367,22 @@ def current_silver(
     """The stored silver table when it was built from the current raw files,
     otherwise silver rebuilt from them (and stored).
 
-    The marker holds a fingerprint of the raw files (names, lengths,
-    modification times); it is cleared before a rebuild and set after it, so a
-    stop part-way never leaves a stale table marked current. Reports and
+    The marker holds the build key (a fingerprint of the raw files' names,
+    lengths and modification times, the code and the settings); it is cleared
+    before a rebuild and set after it, so a stop part-way never leaves a stale
+    table marked current. Reports and
     consumers of silver then read the stored table instead of repeating the
     dedup shuffle over the raw feed.
     """
-    fingerprint = source_fingerprint(spark, source_path)
+    key = build_key(spark, source_path, cols, rules)
+    key = _silver_key(key) if key else ""
     with _rebuild_lock(store.settings.path("silver")):
-        if fingerprint and store.marker("silver") == fingerprint and store.exists("silver"):
+        if key and store.marker("silver") == key and store.exists("silver"):
             return store.read("silver")
         raw = read_trip_feed(spark, source_path)
         store.set_marker("silver", "")
+        store.set_marker("silver_reports", "")
         silver = store.replace(cleaning.silver_trips(raw, cols, rules), "silver")
         store.replace(_no_applied_revisions(raw, cols), "applied_revisions")
-        store.set_marker("silver", fingerprint)
+        store.set_marker("silver", key)
         return silver

@@ -29,3 +29,31 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
             continue
         entries.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+_CODE_DIGEST: list[str] = []
+
+
+def code_digest() -> str:
+    """A digest of this library's source files, so tables built by another
+    version of the code are never taken as current."""
+    if not _CODE_DIGEST:
+        from pathlib import Path
+
+        root = Path(__file__).resolve().parent.parent
+        h = hashlib.sha256()
+        for path in sorted(root.rglob("*")):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                h.update(str(path.relative_to(root)).encode())
+                h.update(path.read_bytes())
+        _CODE_DIGEST.append(h.hexdigest())
+    return _CODE_DIGEST[0]
+
+
+def build_key(spark: SparkSession, source_path: str, *settings) -> str:
+    """Identifies a build: the input files, the code and the settings used."""
+    source = source_fingerprint(spark, source_path)
+    if not source:
+        return ""
+    text = "|".join([source, code_digest(), *[repr(s) for s in settings]])
+    return hashlib.sha256(text.encode()).hexdigest()

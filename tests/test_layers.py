@@ -115,3 +115,25 @@ def test_exact_sums_ignore_row_order(spark):
     assert a == b
     nan = spark.createDataFrame([(1.0,), (float("nan"),)], "x double").agg(exact_sum("x")).first()[0]
     assert nan != nan
+
+
+def test_stages_are_redone_only_when_their_input_changes(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "feed")
+    edge_frame(spark).drop("id").write.parquet(src)
+    settings = TableSettings(root=scratch_dir, namespace="incr")
+    store = TableStore(spark, settings)
+    layers.land_bronze(spark, src, store)
+    key = store.marker("bronze")
+    layers.refresh_silver(store)
+    first = store.read("silver").count()
+    # Same input: the stages are current and keep their tables.
+    layers.land_bronze(spark, src, store)
+    assert store.marker("bronze") == key
+    assert layers.refresh_silver(store).table.count() == first
+    # A new file arrives: bronze and silver are rebuilt from it.
+    edge_frame(spark).drop("id").limit(1).write.mode("append").parquet(src)
+    layers.land_bronze(spark, src, store)
+    assert store.marker("bronze") != key
+    assert store.read("bronze").count() == 25
+    layers.refresh_silver(store)
+    assert store.marker("silver") == "silver:" + store.marker("bronze")
