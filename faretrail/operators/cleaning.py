@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, FEATURE_COLUMNS, CleaningRules, TripColumns
 from ..functions import features as fx
 from ..functions.predicates import (
+    amounts_acceptable,
     has_critical_values,
     is_outlier,
     trip_is_valid,
@@ -239,3 +240,19 @@ def vendor_cleaning_quality(
         "silver_rows",
         (F.col("silver_rows") / F.col("raw_rows")).alias("kept_share"),
     )
+
+
+def keep_valid_amounts(
+    df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each of fare, tip and total is >= 0 unless the vendor posts reversals."""
+    return df.filter(amounts_acceptable(cols, rules))
+
+
+def keep_positive_distance(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
+    return df.filter(F.col(cols.distance) > 0)
+
+
+def keep_ordered_times(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Drop-off strictly after pickup."""
+    return df.filter(F.col(cols.dropoff) > F.col(cols.pickup))

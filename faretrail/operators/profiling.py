@@ -142,19 +142,29 @@ def unexpected_duplicate_keys(
     )
 
 
-def duplicate_trip_rows(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Every row whose fully known key occurs in two or more rows, key first.
+def duplicate_trip_rows(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS, null_safe: bool = False) -> DataFrame:
+    """Every row whose key occurs in two or more rows, key columns first.
+
+    By default only fully known keys qualify (an equality join never matches
+    a null); null_safe=True also returns repeated keys with null parts.
 
     A window count per key would move every row of a key into one task; here
     the repeated keys are found by an aggregate (combined map-side) and the
     rows are kept by a left semi join on them. The key set grows with the
     data, so the join is left to the planner (sort-merge, or broadcast when
-    the statistics prove it small).
+    the statistics prove it small; adaptive execution splits a skewed key).
     """
-    known = df.filter(known_key(cols))
-    keys = duplicate_trip_keys(known, cols).select(*cols.key)
     rest = [c for c in df.columns if c not in cols.key]
-    return known.join(keys, list(cols.key), "left_semi").select(*cols.key, *rest)
+    if not null_safe:
+        known = df.filter(known_key(cols))
+        keys = duplicate_trip_keys(known, cols).select(*cols.key)
+        return known.join(keys, list(cols.key), "left_semi").select(*cols.key, *rest)
+    keys = duplicate_trip_keys(df, cols).select(*[F.col(k).alias(f"_k_{k}") for k in cols.key])
+    cond = None
+    for k in cols.key:
+        term = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = term if cond is None else cond & term
+    return df.join(keys, cond, "left_semi").select(*cols.key, *rest)
 
 
 def duplicate_rows_first_100(df: DataFrame, n: int = 100, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:

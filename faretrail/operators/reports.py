@@ -112,3 +112,26 @@ def gold_totals_reconciliation(tables: dict[str, DataFrame], summary: DataFrame)
 def trip_preview(silver: DataFrame, n: int = 10) -> DataFrame:
     """Any n silver rows for a quick look."""
     return silver.limit(n)
+
+
+def project(df: DataFrame, keep=None, drop=None) -> DataFrame:
+    """Keep the named columns (in that order), or drop the named ones."""
+    if keep is not None:
+        return df.select(*keep)
+    return df.drop(*(drop or []))
+
+
+def sort_rows(df: DataFrame, by, descending: bool = False) -> DataFrame:
+    """Ascending with nulls first, or descending with nulls last."""
+    order = [F.desc_nulls_last(c) if descending else F.asc_nulls_first(c) for c in by]
+    return df.orderBy(*order)
+
+
+def top_k(df: DataFrame, by, k: int, descending: bool = True) -> DataFrame:
+    """The first k rows of an ordering (planned as a per-task top-k)."""
+    return sort_rows(df, by, descending).limit(k)
+
+
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """n rows, in a given order or any."""
+    return (sort_rows(df, order_by) if order_by else df).limit(n)

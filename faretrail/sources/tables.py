@@ -107,3 +107,27 @@ class TableStore:
         """Drop catalog entries if they exist (files stay; the next replace rewrites them)."""
         for role in roles:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(role)}")
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name."""
+    return spark.read.table(name)
+
+
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
+    """Replace a catalog table's rows and schema (an external table when path is given)."""
+    writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def overwrite_table(df: DataFrame, name: str) -> None:
+    """Overwrite a catalog table in the session's default format."""
+    df.write.mode("overwrite").saveAsTable(name)
+
+
+def drop_tables(spark: SparkSession, names) -> None:
+    """Drop each named table if it exists; names are passed as parameters, not spliced."""
+    for name in names:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
