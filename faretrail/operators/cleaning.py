@@ -187,20 +187,40 @@ def cleaning_funnel(
     )
 
 
+def surplus_copies(raw: DataFrame, deduped_with_copies: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The raw rows that dedup drops: every copy but the survivor.
+
+    Only keys with more than one row can have surplus copies, so the raw rows
+    of those keys are picked out first (a null-safe semi join against the
+    repeated keys, broadcast when they are few), and the multiset difference
+    (EXCEPT ALL, an aggregate over whole rows with map-side combine) runs over
+    that subset only.
+    """
+    key = list(cols.key)
+    trip_cols = list(raw.columns)
+    repeated = deduped_with_copies.filter(F.col("_copies") > 1)
+    keys = repeated.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)])
+    cond = None
+    for i, k in enumerate(key):
+        term = F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        cond = term if cond is None else cond & term
+    candidates = raw.join(keys, cond, "left_semi")
+    return candidates.exceptAll(repeated.select(*trip_cols))
+
+
 def rejected_trips(
     raw: DataFrame, cols: TripColumns = DEFAULT_COLUMNS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every raw row occurrence that is not its key's silver row, with reject_stage.
 
-    Non-surviving copies are the multiset difference of the raw rows and the
-    survivors (EXCEPT ALL, an aggregate over whole rows with map-side combine,
-    so many identical copies are counted, not moved). Survivors that fail a
+    Non-surviving copies are found by surplus_copies. Survivors that fail a
     later rule carry that stage. With the silver rows added back, the result
     is the input row for row.
     """
-    deduped = dedup_trips(raw, cols)
-    copies = raw.exceptAll(deduped).withColumn("reject_stage", F.lit(STAGES[0]))
-    failed = deduped.withColumn("reject_stage", first_failed_stage(deduped, cols, rules)).filter(
+    deduped = dedup_trips(raw, cols, copies_column="_copies")
+    copies = surplus_copies(raw, deduped, cols).withColumn("reject_stage", F.lit(STAGES[0]))
+    survivors = deduped.drop("_copies")
+    failed = survivors.withColumn("reject_stage", first_failed_stage(survivors, cols, rules)).filter(
         F.col("reject_stage").isNotNull()
     )
     return copies.unionByName(failed)

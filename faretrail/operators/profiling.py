@@ -41,14 +41,14 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """count, mean, sample stddev, min and max of every numeric and text column.
+_PROFILE_SCHEMA = (
+    "column_name string, count bigint, mean double, stddev double, min double, "
+    "max double, min_text string, max_text string"
+)
 
-    One aggregation pass computes every statistic of every column; the wide
-    row is then turned into one row per column. Timestamps, dates and booleans
-    are skipped. Numeric min and max are doubles (NaN ranks above numbers);
-    text columns get min_text and max_text in code point order instead.
-    """
+
+def _profile_specs(df: DataFrame):
+    """(name, index, numeric) of the profiled columns and their aggregates."""
     aggs, specs = [], []
     for i, field in enumerate(df.schema.fields):
         c = F.col(field.name)
@@ -66,25 +66,21 @@ def column_profile(df: DataFrame) -> DataFrame:
         elif isinstance(t, StringType):
             aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
             specs.append((field.name, i, False))
-    if not specs:
-        return df.sparkSession.createDataFrame(
-            [],
-            "column_name string, count bigint, mean double, stddev double, min double, "
-            "max double, min_text string, max_text string",
-        )
-    wide = df.agg(*aggs)
+    return specs, aggs
+
+
+def _profile_rows(wide: DataFrame, specs) -> DataFrame:
     rows = []
     null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
     for name, i, numeric in specs:
         n = F.col(f"n{i}")
         if numeric:
-            sd = F.when(n >= 2, F.col(f"s{i}"))
             rows.append(
                 F.struct(
                     F.lit(name).alias("column_name"),
                     n.alias("count"),
                     F.col(f"m{i}").alias("mean"),
-                    sd.alias("stddev"),
+                    F.when(n >= 2, F.col(f"s{i}")).alias("stddev"),
                     F.col(f"lo{i}").alias("min"),
                     F.col(f"hi{i}").alias("max"),
                     null_s.alias("min_text"),
@@ -107,6 +103,40 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """count, mean, sample stddev, min and max of every numeric and text column.
+
+    One aggregation pass computes every statistic of every column; the wide
+    row is then turned into one row per column. Timestamps, dates and booleans
+    are skipped. Numeric min and max are doubles (NaN ranks above numbers, and
+    a NaN makes mean and stddev NaN); text columns get min_text and max_text
+    in code point order instead. stddev is null below two values.
+    """
+    specs, aggs = _profile_specs(df)
+    if not specs:
+        return df.sparkSession.createDataFrame([], _PROFILE_SCHEMA)
+    return _profile_rows(df.agg(*aggs), specs)
+
+
+def raw_summaries(df: DataFrame) -> dict[str, DataFrame]:
+    """Shape, null counts and column profile of df from a single scan.
+
+    The one-row aggregate holding every statistic is checkpointed (it is a
+    few hundred numbers), and the three summaries are cut from it, so the
+    input is read once instead of three times.
+    """
+    from ..config import checkpoint_dir
+
+    specs, aggs = _profile_specs(df)
+    nulls = [F.count_if(F.col(c).isNull()).cast("bigint").alias(f"z{i}") for i, c in enumerate(df.columns)]
+    checkpoint_dir(df.sparkSession)
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *nulls, *aggs).checkpoint(eager=True)
+    shape = wide.select(F.col("_rows").alias("n_rows"), F.lit(len(df.columns)).cast("int").alias("n_columns"))
+    counts = wide.select(*[F.coalesce(F.col(f"z{i}"), F.lit(0)).alias(c) for i, c in enumerate(df.columns)])
+    profile = _profile_rows(wide, specs) if specs else df.sparkSession.createDataFrame([], _PROFILE_SCHEMA)
+    return {"shape": shape, "null_counts": counts, "profile": profile}
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """One row, one bigint per column: its null count (NaN is a value)."""
     return df.agg(
@@ -142,6 +172,18 @@ def unexpected_duplicate_keys(
     )
 
 
+def unexpected_among_duplicate_keys(
+    duplicate_keys: DataFrame, cols: TripColumns = DEFAULT_COLUMNS, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """unexpected_duplicate_keys, taken from an already computed duplicate_trip_keys.
+
+    The vendor is part of the key, so filtering the repeated keys gives the
+    same rows as grouping the filtered input, without a second aggregation.
+    """
+    vendor = F.col(cols.vendor)
+    return duplicate_keys.filter(vendor.isNotNull() & (vendor != F.lit(rules.exempt_vendor)))
+
+
 def duplicate_trip_rows(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS, null_safe: bool = False) -> DataFrame:
     """Every row whose key occurs in two or more rows, key columns first.
 

@@ -103,15 +103,21 @@ def land_bronze_frame(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> LayerResult:
     require_columns(raw, feed="bronze input")
+    # Three full reads of the feed: one aggregation for shape, nulls and the
+    # column profile, one for the repeated keys, one for the sign audit.
+    summaries = profiling.raw_summaries(raw)
     audits = {
-        "bronze_shape": profiling.table_shape(raw),
-        "bronze_profile": profiling.column_profile(raw),
-        "bronze_null_counts": profiling.null_counts(raw),
+        "bronze_shape": summaries["shape"],
+        "bronze_profile": summaries["profile"],
+        "bronze_null_counts": summaries["null_counts"],
         "bronze_duplicate_keys": profiling.duplicate_trip_keys(raw, cols),
-        "bronze_unexpected_duplicate_keys": profiling.unexpected_duplicate_keys(raw, cols, rules),
         "bronze_negative_amounts": profiling.unexpected_negative_amounts(raw, cols, rules),
     }
     stored = store.replace_many(audits)
+    stored["bronze_unexpected_duplicate_keys"] = store.replace(
+        profiling.unexpected_among_duplicate_keys(stored["bronze_duplicate_keys"], cols, rules),
+        "bronze_unexpected_duplicate_keys",
+    )
     bronze = store.replace(raw, "bronze")
     shape = stored["bronze_shape"].first()
     log.info(
@@ -177,7 +183,7 @@ def refresh_silver_frame(
     failed = staged.filter(F.col("_stage").isNotNull()).select(
         *trip_cols, F.col("_stage").alias("reject_stage")
     )
-    copies = bronze.exceptAll(survivors).withColumn("reject_stage", F.lit(cleaning.STAGES[0]))
+    copies = cleaning.surplus_copies(bronze, staged, cols).withColumn("reject_stage", F.lit(cleaning.STAGES[0]))
     outliers = cleaning.add_trip_features(
         staged.filter(F.col("_stage") == cleaning.STAGES[3]).select(*trip_cols), cols
     ).limit(sample_size)
