@@ -31,7 +31,7 @@ def zone_flow_rank(
     silver: DataFrame,
     damping: float = 0.85,
     max_steps: int = 400,
-    tolerance: float = 1e-12,
+    tolerance: float = 2e-11,
     steps_per_checkpoint: int = 10,
     cols: TripColumns = DEFAULT_COLUMNS,
 ) -> DataFrame:
@@ -44,7 +44,8 @@ def zone_flow_rank(
     1; so each step is one join of the shares with the route table and one
     aggregation, with no global term. Iteration starts from the uniform
     vector and stops once the largest change over a block of steps is below
-    tolerance (the error shrinks by the damping factor per step).
+    tolerance; the remaining error is then at most d / (1 - d) times that
+    change, which the default keeps far below a relative 1e-6.
     """
     spark = silver.sparkSession
     checkpoint_dir(spark)
