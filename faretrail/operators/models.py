@@ -15,6 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -227,7 +228,11 @@ def fare_anomaly_clusters(
     )
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=11, maxIter=30)
-    fitted = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    # k-means passes over its input once per iteration; keep the features
+    # (spilling to disk as needed) instead of recomputing them from silver.
+    cached = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = Pipeline(stages=[assembler, scaler, kmeans]).fit(cached)
+    cached.unpersist()
     centers = fitted.stages[-1].clusterCenters()
     spark = silver.sparkSession
     centre_rows = spark.createDataFrame(

@@ -39,25 +39,20 @@ class TableStore:
             f"CREATE TABLE {self._qualified(role)} USING {self.settings.fmt} LOCATION '{location}'"
         )
 
-    def replace(self, df: DataFrame, role: str) -> DataFrame:
-        """Write df as the whole table (rows and schema), then return it read back."""
-        if self._reads_own_table(df, role):
-            # Overwriting files that the plan itself reads is refused; cut the
-            # lineage in the reliable checkpoint folder first.
+    def replace(self, df: DataFrame, role: str, reads_itself: bool = False) -> DataFrame:
+        """Write df as the whole table (rows and schema), then return it read back.
+
+        Spark refuses to overwrite files that the plan itself reads; a caller
+        whose df is computed from this very table passes reads_itself, and
+        the lineage is first cut in the reliable checkpoint folder.
+        """
+        if reads_itself:
             checkpoint_dir(self.spark)
             df = df.checkpoint(eager=True)
         df.write.format(self.settings.fmt).mode("overwrite").save(self.settings.path(role))
         self._register(role)
         return self.read(role)
 
-    def _reads_own_table(self, df: DataFrame, role: str) -> bool:
-        target = self.settings.path(role).rstrip("/")
-        try:
-            files = df.inputFiles()
-        except Exception:
-            return True
-        return any(f.replace("file://", "").replace("file:", "").startswith(target + "/") for f in files)
-
     def replace_many(self, frames: dict, parallel: int = 4) -> dict:
         """Replace several independent tables, submitting their jobs concurrently.
 
