@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, CleaningRules, TripColumns
-from .cleaning import clean_survivors
+from .cleaning import clean_survivors, silver_trips
+from .metrics import _revenue
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, key) -> F.Column:
@@ -152,3 +153,39 @@ def merge_revisions(
         others = applied.join(revised_keys, _null_safe_on(applied, revised_keys, key), "left_anti")
         new_applied = others.unionByName(marks)
     return new_silver, new_applied
+
+
+def revision_impact(
+    raw: DataFrame,
+    revisions: DataFrame,
+    cols: TripColumns = DEFAULT_COLUMNS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per pickup date: silver trips and revenue before and after the latest
+    revisions are merged, and the differences.
+
+    Both silvers are reduced to one row per date (exact sums) before they are
+    put side by side with a full outer join on the date, so a date present
+    on one side only still appears.
+    """
+    def per_day(silver: DataFrame, suffix: str) -> DataFrame:
+        return silver.groupBy(F.to_date(cols.pickup).alias("pickup_date")).agg(
+            F.count(F.lit(1)).alias(f"trips_{suffix}"), _revenue(cols).alias(f"revenue_{suffix}")
+        )
+
+    before = per_day(silver_trips(raw, cols, rules), "before")
+    after = per_day(silver_with_revisions(raw, revisions, cols, rules), "after")
+    joined = before.join(after, "pickup_date", "full")
+    tb = F.coalesce(F.col("trips_before"), F.lit(0)).cast("bigint")
+    ta = F.coalesce(F.col("trips_after"), F.lit(0)).cast("bigint")
+    rb = F.coalesce(F.col("revenue_before"), F.lit(0.0))
+    ra = F.coalesce(F.col("revenue_after"), F.lit(0.0))
+    return joined.select(
+        "pickup_date",
+        tb.alias("trips_before"),
+        ta.alias("trips_after"),
+        (ta - tb).alias("trips_change"),
+        rb.alias("revenue_before"),
+        ra.alias("revenue_after"),
+        F.round(ra - rb, 2).alias("revenue_change"),
+    ).orderBy("pickup_date")

@@ -412,3 +412,7 @@ def vendor_cleaning_quality(spark, data_dir):
 
 def fare_component_daily(spark, data_dir):
     return metrics.fare_component_daily(silver(spark, data_dir))
+
+
+def revision_impact(spark, data_dir):
+    return revisions.revision_impact(trips(spark, data_dir), trip_revision_feed(spark, data_dir))

@@ -42,3 +42,19 @@ def test_latest_revision_counts_resends_once(spark):
     out = revisions.latest_trip_revisions(df).collect()
     assert len(out) == 1
     assert (out[0]["revision_id"], out[0]["total_amount"], out[0]["revision_count"]) == (11, 6.0, 3)
+
+
+def test_revision_impact_matches_both_silvers(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from faretrail.operators import cleaning
+
+    data = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(f"{data}/trip_records.parquet")
+    revs = spark.read.parquet(f"{data}/trip_revisions.parquet")
+    impact = revisions.revision_impact(raw, revs)
+    totals = impact.agg(F.sum("trips_before"), F.sum("trips_after"), F.sum("trips_change")).first()
+    before = cleaning.silver_trips(raw).count()
+    after = revisions.silver_with_revisions(raw, revs).count()
+    assert (totals[0], totals[1], totals[2]) == (before, after, after - before)
+    assert impact.count() == impact.select("pickup_date").distinct().count()
