@@ -63,8 +63,18 @@ def null_counts(spark, data_dir):
     return profiling.null_counts(trips(spark, data_dir))
 
 
+def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dedup survivors of the folder's trip feed with copy counts and first failing stage."""
+    return layers.current_staging(spark, _path(data_dir, "trip_records"), store_for(spark, data_dir))
+
+
+def _survivors(spark, data_dir):
+    s = staged(spark, data_dir)
+    return s, s.select(*layers.trip_columns_of(s))
+
+
 def columns_with_nulls(spark, data_dir):
-    return profiling.columns_with_nulls(cleaning.dedup_trips(trips(spark, data_dir)))
+    return profiling.columns_with_nulls(_survivors(spark, data_dir)[1])
 
 
 def duplicate_trip_keys(spark, data_dir):
@@ -135,7 +145,7 @@ def cross_feed_duplicates(spark, data_dir):
 
 
 def dedup_trips(spark, data_dir):
-    return cleaning.dedup_trips(trips(spark, data_dir))
+    return _survivors(spark, data_dir)[1]
 
 
 def critical_null_drop(spark, data_dir):
@@ -151,11 +161,13 @@ def trip_features(spark, data_dir):
 
 
 def outlier_trips(spark, data_dir):
-    return cleaning.outlier_trips(cleaning.validated_trips(trips(spark, data_dir)))
+    s, _ = _survivors(spark, data_dir)
+    flagged = s.filter(F.col("_stage") == cleaning.STAGES[3]).select(*layers.trip_columns_of(s))
+    return cleaning.add_trip_features(flagged)
 
 
 def cleaning_funnel(spark, data_dir):
-    return cleaning.cleaning_funnel(trips(spark, data_dir))
+    return layers.funnel_from_staged(staged(spark, data_dir))
 
 
 def rejected_trips(spark, data_dir):

@@ -153,7 +153,9 @@ def refresh_silver(
     bronze = store.read("bronze")
     store.set_marker("silver", "")
     store.set_marker("silver_reports", "")
+    store.set_marker("silver_staging", "")
     result = refresh_silver_frame(bronze, store, cols, rules, sample_size)
+    store.set_marker("silver_staging", _staging_key(source) if source else "")
     store.set_marker("silver", key)
     store.set_marker("silver_reports", key)
     return result
@@ -163,6 +165,19 @@ def _silver_key(bronze_key: str) -> str:
     return f"silver:{bronze_key}"
 
 
+def _staging_key(bronze_key: str) -> str:
+    return f"staging:{bronze_key}"
+
+
+def staged_survivors(deduped: DataFrame, cols: TripColumns, rules: CleaningRules) -> DataFrame:
+    """Dedup survivors with their copy count (_copies) and first failing stage (_stage)."""
+    return deduped.withColumn("_stage", cleaning.first_failed_stage(deduped, cols, rules))
+
+
+def trip_columns_of(staged: DataFrame) -> list[str]:
+    return [c for c in staged.columns if c not in ("_copies", "_stage")]
+
+
 def refresh_silver_frame(
     bronze: DataFrame,
     store: TableStore,
@@ -171,9 +186,7 @@ def refresh_silver_frame(
     sample_size: int = 10,
 ) -> LayerResult:
     deduped = cleaning.dedup_trips(bronze, cols, copies_column="_copies")
-    staged = store.replace(
-        deduped.withColumn("_stage", cleaning.first_failed_stage(deduped, cols, rules)), "silver_staging"
-    )
+    staged = store.replace(staged_survivors(deduped, cols, rules), "silver_staging")
     trip_cols = list(bronze.columns)
     survivors = staged.select(*trip_cols)
     passing = staged.filter(F.col("_stage").isNull()).select(*trip_cols)
@@ -190,7 +203,7 @@ def refresh_silver_frame(
     reports_ = store.replace_many(
         {
             "rejected": copies.unionByName(failed),
-            "silver_funnel": _funnel_from_staged(staged),
+            "silver_funnel": funnel_from_staged(staged),
             "silver_nulls_after_dedup": profiling.columns_with_nulls(survivors),
             "silver_outlier_sample": outliers,
             # A freshly built silver has no revisions merged into it yet.
@@ -202,7 +215,8 @@ def refresh_silver_frame(
     return LayerResult(silver, reports_)
 
 
-def _funnel_from_staged(staged: DataFrame) -> DataFrame:
+def funnel_from_staged(staged: DataFrame) -> DataFrame:
+    """The four-row cleaning funnel from the staged survivors."""
     totals = staged.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("r0"),
         F.count(F.lit(1)).alias("r1"),
@@ -380,15 +394,42 @@ def current_silver(
     consumers of silver then read the stored table instead of repeating the
     dedup shuffle over the raw feed.
     """
-    key = build_key(spark, source_path, cols, rules)
-    key = _silver_key(key) if key else ""
+    source = build_key(spark, source_path, cols, rules)
+    key = _silver_key(source) if source else ""
     with _rebuild_lock(store.settings.path("silver")):
         if key and store.marker("silver") == key and store.exists("silver"):
             return store.read("silver")
-        raw = read_trip_feed(spark, source_path)
+        staged = current_staging(spark, source_path, store, cols, rules)
         store.set_marker("silver", "")
         store.set_marker("silver_reports", "")
-        silver = store.replace(cleaning.silver_trips(raw, cols, rules), "silver")
-        store.replace(_no_applied_revisions(raw, cols), "applied_revisions")
+        passing = staged.filter(F.col("_stage").isNull()).select(*trip_columns_of(staged))
+        silver = store.replace(cleaning.add_trip_features(passing, cols), "silver")
+        store.replace(_no_applied_revisions(staged, cols), "applied_revisions")
         store.set_marker("silver", key)
         return silver
+
+
+def current_staging(
+    spark: SparkSession,
+    source_path: str,
+    store: TableStore,
+    cols: TripColumns = DEFAULT_COLUMNS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The stored dedup survivors (with _copies and _stage) when current for
+    the raw files, otherwise rebuilt from them with one dedup shuffle.
+
+    Silver, the funnel, the null report after dedup and the outlier report
+    are all cut from this table.
+    """
+    source = build_key(spark, source_path, cols, rules)
+    key = _staging_key(source) if source else ""
+    with _rebuild_lock(store.settings.path("silver_staging")):
+        if key and store.marker("silver_staging") == key and store.exists("silver_staging"):
+            return store.read("silver_staging")
+        raw = read_trip_feed(spark, source_path)
+        store.set_marker("silver_staging", "")
+        deduped = cleaning.dedup_trips(raw, cols, copies_column="_copies")
+        staged = store.replace(staged_survivors(deduped, cols, rules), "silver_staging")
+        store.set_marker("silver_staging", key)
+        return staged
