@@ -151,11 +151,17 @@ def refresh_silver(
     if not force and _current(store, "silver_reports", key, ("silver",) + SILVER_REPORTS) and store.marker("silver") == key:
         return LayerResult(store.read("silver"), {t: store.read(t) for t in SILVER_REPORTS})
     bronze = store.read("bronze")
+    staging_key = _staging_key(source) if source else ""
+    staged = None
+    if staging_key and store.marker("silver_staging") == staging_key and store.exists("silver_staging"):
+        # The dedup survivors of this very input are already stored.
+        staged = store.read("silver_staging")
     store.set_marker("silver", "")
     store.set_marker("silver_reports", "")
-    store.set_marker("silver_staging", "")
-    result = refresh_silver_frame(bronze, store, cols, rules, sample_size)
-    store.set_marker("silver_staging", _staging_key(source) if source else "")
+    if staged is None:
+        store.set_marker("silver_staging", "")
+    result = refresh_silver_frame(bronze, store, cols, rules, sample_size, staged=staged)
+    store.set_marker("silver_staging", staging_key)
     store.set_marker("silver", key)
     store.set_marker("silver_reports", key)
     return result
@@ -184,9 +190,11 @@ def refresh_silver_frame(
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
     sample_size: int = 10,
+    staged: DataFrame | None = None,
 ) -> LayerResult:
-    deduped = cleaning.dedup_trips(bronze, cols, copies_column="_copies")
-    staged = store.replace(staged_survivors(deduped, cols, rules), "silver_staging")
+    if staged is None:
+        deduped = cleaning.dedup_trips(bronze, cols, copies_column="_copies")
+        staged = store.replace(staged_survivors(deduped, cols, rules), "silver_staging")
     trip_cols = list(bronze.columns)
     survivors = staged.select(*trip_cols)
     passing = staged.filter(F.col("_stage").isNull()).select(*trip_cols)
