@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from dataclasses import dataclass, field, replace
 
 # Trip identity: a trip has no id; these five columns identify it.
@@ -236,10 +237,15 @@ def checkpoint_dir(spark) -> str:
 
 
 def warehouse_dir(spark) -> str:
+    """The catalog's warehouse folder as an absolute path or URI.
+
+    Spark reports it as a URI such as file:/... or s3a://...; a plain
+    relative path is made absolute.
+    """
     value = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    if "://" not in value and not value.startswith("/"):
-        value = os.path.abspath(value)
-    return value
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", value) or value.startswith("/"):
+        return value
+    return os.path.abspath(value)
 
 
 def settings_for(spark, source_dir: str | None = None) -> TableSettings:
