@@ -19,6 +19,6 @@ def test_namespaces_differ_per_source_folder(spark):
 
 
 def test_table_and_checkpoint_paths():
-    s = TableSettings(root="s3a://bucket/warehouse/", namespace="taxi")
-    assert s.path("silver") == "s3a://bucket/warehouse/taxi/trips_silver"
-    assert s.checkpoint("dedup") == "s3a://bucket/warehouse/_checkpoints/taxi/dedup"
+    s = TableSettings(root="/shared/warehouse/", namespace="taxi")
+    assert s.path("silver") == "/shared/warehouse/taxi/trips_silver"
+    assert s.checkpoint("dedup") == "/shared/warehouse/_checkpoints/taxi/dedup"
