@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import settings_for
+from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, settings_for
+from ..sources.fingerprint import build_key
 from ..operators import cleaning, graph, metrics, models, profiling, quantiles, reports, revisions, zones
 from ..sources import feeds
 from ..sources.tables import TableStore
@@ -51,16 +52,26 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 # Profiling and audits of the raw feed.
 
 
+def _bronze_audit(spark, data_dir, role, compute):
+    """The audit table stored by the bronze stage when it is current for this
+    feed (same files, code and settings), otherwise the audit computed now."""
+    store = store_for(spark, data_dir)
+    key = build_key(spark, _path(data_dir, "trip_records"), DEFAULT_COLUMNS, DEFAULT_RULES)
+    if key and store.marker("bronze") == key and store.exists(role):
+        return store.read(role)
+    return compute(trips(spark, data_dir))
+
+
 def table_shape(spark, data_dir):
-    return profiling.table_shape(trips(spark, data_dir))
+    return _bronze_audit(spark, data_dir, "bronze_shape", profiling.table_shape)
 
 
 def column_profile(spark, data_dir):
-    return profiling.column_profile(trips(spark, data_dir))
+    return _bronze_audit(spark, data_dir, "bronze_profile", profiling.column_profile)
 
 
 def null_counts(spark, data_dir):
-    return profiling.null_counts(trips(spark, data_dir))
+    return _bronze_audit(spark, data_dir, "bronze_null_counts", profiling.null_counts)
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +89,11 @@ def columns_with_nulls(spark, data_dir):
 
 
 def duplicate_trip_keys(spark, data_dir):
-    return profiling.duplicate_trip_keys(trips(spark, data_dir))
+    return _bronze_audit(spark, data_dir, "bronze_duplicate_keys", profiling.duplicate_trip_keys)
 
 
 def unexpected_duplicate_keys(spark, data_dir):
-    return profiling.unexpected_duplicate_keys(trips(spark, data_dir))
+    return _bronze_audit(spark, data_dir, "bronze_unexpected_duplicate_keys", profiling.unexpected_duplicate_keys)
 
 
 def duplicate_trip_rows(spark, data_dir):
@@ -98,7 +109,7 @@ def positive_amount_count(spark, data_dir):
 
 
 def unexpected_negative_amounts(spark, data_dir):
-    return profiling.unexpected_negative_amounts(trips(spark, data_dir))
+    return _bronze_audit(spark, data_dir, "bronze_negative_amounts", profiling.unexpected_negative_amounts)
 
 
 def fee_reconciliation(spark, data_dir):
