@@ -260,7 +260,8 @@ def settings_for(spark, source_dir: str | None = None) -> TableSettings:
     if namespace is None:
         namespace = "taxi"
         if source_dir is not None:
-            digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+            local = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", source_dir) is None
+            digest = hashlib.sha1((os.path.abspath(source_dir) if local else source_dir).encode()).hexdigest()[:10]
             namespace = f"taxi_{digest}"
     stream_root = _conf(spark, "faretrail.checkpoints")
     return TableSettings(root=root, namespace=namespace, checkpoint_root=stream_root)

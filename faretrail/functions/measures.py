@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values at or beyond this magnitude are summed as plain doubles.
-_INTEGER_LIMIT = 1e15
+_INTEGER_LIMIT = 1e7
 
 
 def _c(col: str | Column) -> Column:

@@ -49,7 +49,7 @@ def zone_flow_rank(
     """
     spark = silver.sparkSession
     checkpoint_dir(spark)
-    edges = route_weights(silver, cols)
+    edges = route_weights(silver, cols).checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_total"))
     probs = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p")).checkpoint()
     nodes = _zones(edges).checkpoint()
@@ -83,6 +83,8 @@ def zone_flow_rank(
         )
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"flow ranks did not settle within {max_steps} steps")
     total = F.sum("x").over(Window.partitionBy())
     return x.select(F.col("node").cast("int").alias("LocationID"), (F.col("x") / total).alias("flow_rank"))
 
@@ -90,7 +92,6 @@ def zone_flow_rank(
 def route_graph_components(
     silver: DataFrame,
     min_trips: int = 20,
-    max_steps: int = 1000,
     cols: TripColumns = DEFAULT_COLUMNS,
 ) -> DataFrame:
     """Zones grouped into clusters joined by well-used routes.
@@ -103,7 +104,8 @@ def route_graph_components(
     """
     spark = silver.sparkSession
     checkpoint_dir(spark)
-    weights = route_weights(silver, cols).filter(F.col("src") != F.col("dst"))
+    routes = route_weights(silver, cols).checkpoint()
+    weights = routes.filter(F.col("src") != F.col("dst"))
     pair = weights.select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w"
     ).groupBy("a", "b").agg(F.sum("w").alias("w"))
@@ -111,8 +113,8 @@ def route_graph_components(
     links = strong.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
         strong.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()
-    labels = _zones(route_weights(silver, cols)).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_steps):
+    labels = _zones(routes).select("node", F.col("node").alias("label")).checkpoint()
+    while True:
         offered = links.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label"
         )

@@ -169,13 +169,23 @@ def vendor_day_rollup(silver: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) ->
         .when(F.col("_gid") == 1, F.lit("day"))
         .otherwise(F.lit("all"))
     )
-    return rolled.select(
+    levels = rolled.select(
         level.alias("level"),
         "pickup_date",
         F.col(cols.vendor).alias("VendorID"),
         "total_trips",
         "total_revenue",
     )
+    # A rollup of no rows has no grand total; the overall aggregate always has one row.
+    nothing = silver.agg(_trips(), _revenue(cols)).filter("total_trips = 0")
+    missing = nothing.select(
+        F.lit("all").alias("level"),
+        F.lit(None).cast("date").alias("pickup_date"),
+        F.lit(None).cast(silver.schema[cols.vendor].dataType).alias("VendorID"),
+        "total_trips",
+        "total_revenue",
+    )
+    return levels.unionByName(missing)
 
 
 def day_over_day_change(silver: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:

@@ -236,7 +236,8 @@ def fee_reconciliation(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> Da
     """Rows whose total differs (in cents) from the sum of its parts.
 
     Missing or NaN parts count as 0. Sums are formed and rounded half up to
-    cents as decimals, so the test does not depend on binary fractions.
+    cents as decimals, so the test does not depend on binary fractions. Rows
+    with an amount too large for the decimals are compared as doubles.
     """
     from pyspark.sql.types import DecimalType
 
@@ -254,13 +255,17 @@ def fee_reconciliation(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> Da
     summed = parts[0]
     for p in parts[1:]:
         summed = summed + p
-    component_sum = F.round(summed, 2)
-    difference = F.round(total.try_cast(dec) - component_sum, 2)
+    exact = F.round(summed, 2)
+    rough = money(present[0]) if present else F.lit(0.0)
+    for c in present[1:]:
+        rough = rough + money(c)
+    component_sum = F.coalesce(exact.cast("double"), rough)
+    difference = F.coalesce(F.round(total.try_cast(dec) - exact, 2).cast("double"), total - rough)
     return base.select(
         *cols.key,
         total.alias("total_amount"),
-        component_sum.cast("double").alias("component_sum"),
-        difference.cast("double").alias("difference"),
+        component_sum.alias("component_sum"),
+        difference.alias("difference"),
     ).filter(F.col("difference") != 0)
 
 
@@ -306,7 +311,7 @@ def out_of_period_trips(
 
 def store_and_forward_share(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Per vendor: rows held in the vehicle and sent late, odd and missing flags."""
-    flag = F.upper(F.trim(F.col(cols.store_and_forward)))
+    flag = F.upper(F.regexp_replace(F.col(cols.store_and_forward), r"^\s+|\s+$", ""))
     held = F.count_if(flag == "Y")
     odd = F.count_if(flag.isNotNull() & ~flag.isin("Y", "N"))
     n = F.count(F.lit(1))

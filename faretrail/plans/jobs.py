@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, settings_for
-from ..sources.fingerprint import build_key
+from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, REQUIRED_COLUMNS, checkpoint_dir, settings_for
 from ..operators import cleaning, graph, metrics, models, profiling, quantiles, reports, revisions, zones
 from ..sources import feeds
 from ..sources.tables import TableStore
@@ -41,8 +40,23 @@ def lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver trips of the folder's trip feed, from the stored table when current."""
-    return layers.current_silver(spark, _path(data_dir, "trip_records"), store_for(spark, data_dir))
+    """Silver trips, computed from the folder's trip feed."""
+    return cleaning.silver_trips(trips(spark, data_dir))
+
+
+def core_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trips with the required and derived columns only, so that the dedup shuffles less.
+
+    The columns left out only break ties between copies whose amounts and
+    distance are equal, so the rows are the same in the columns kept.
+    """
+    return cleaning.silver_trips(trips(spark, data_dir).select(*REQUIRED_COLUMNS))
+
+
+def _once(df: DataFrame) -> DataFrame:
+    """Computed now and kept in the checkpoint folder, for results that read it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
@@ -52,48 +66,34 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 # Profiling and audits of the raw feed.
 
 
-def _bronze_audit(spark, data_dir, role, compute):
-    """The audit table stored by the bronze stage when it is current for this
-    feed (same files, code and settings), otherwise the audit computed now."""
-    store = store_for(spark, data_dir)
-    key = build_key(spark, _path(data_dir, "trip_records"), DEFAULT_COLUMNS, DEFAULT_RULES)
-    if key and store.marker("bronze") == key and store.exists(role):
-        return store.read(role)
-    return compute(trips(spark, data_dir))
-
-
 def table_shape(spark, data_dir):
-    return _bronze_audit(spark, data_dir, "bronze_shape", profiling.table_shape)
+    return profiling.table_shape(trips(spark, data_dir))
 
 
 def column_profile(spark, data_dir):
-    return _bronze_audit(spark, data_dir, "bronze_profile", profiling.column_profile)
+    return profiling.column_profile(trips(spark, data_dir))
 
 
 def null_counts(spark, data_dir):
-    return _bronze_audit(spark, data_dir, "bronze_null_counts", profiling.null_counts)
+    return profiling.null_counts(trips(spark, data_dir))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dedup survivors of the folder's trip feed with copy counts and first failing stage."""
-    return layers.current_staging(spark, _path(data_dir, "trip_records"), store_for(spark, data_dir))
-
-
-def _survivors(spark, data_dir):
-    s = staged(spark, data_dir)
-    return s, s.select(*layers.trip_columns_of(s))
+    deduped = cleaning.dedup_trips(trips(spark, data_dir), copies_column="_copies")
+    return layers.staged_survivors(deduped, DEFAULT_COLUMNS, DEFAULT_RULES)
 
 
 def columns_with_nulls(spark, data_dir):
-    return profiling.columns_with_nulls(_survivors(spark, data_dir)[1])
+    return profiling.columns_with_nulls(cleaning.dedup_trips(trips(spark, data_dir)))
 
 
 def duplicate_trip_keys(spark, data_dir):
-    return _bronze_audit(spark, data_dir, "bronze_duplicate_keys", profiling.duplicate_trip_keys)
+    return profiling.duplicate_trip_keys(trips(spark, data_dir))
 
 
 def unexpected_duplicate_keys(spark, data_dir):
-    return _bronze_audit(spark, data_dir, "bronze_unexpected_duplicate_keys", profiling.unexpected_duplicate_keys)
+    return profiling.unexpected_duplicate_keys(trips(spark, data_dir))
 
 
 def duplicate_trip_rows(spark, data_dir):
@@ -109,7 +109,7 @@ def positive_amount_count(spark, data_dir):
 
 
 def unexpected_negative_amounts(spark, data_dir):
-    return _bronze_audit(spark, data_dir, "bronze_negative_amounts", profiling.unexpected_negative_amounts)
+    return profiling.unexpected_negative_amounts(trips(spark, data_dir))
 
 
 def fee_reconciliation(spark, data_dir):
@@ -156,7 +156,7 @@ def cross_feed_duplicates(spark, data_dir):
 
 
 def dedup_trips(spark, data_dir):
-    return _survivors(spark, data_dir)[1]
+    return cleaning.dedup_trips(trips(spark, data_dir))
 
 
 def critical_null_drop(spark, data_dir):
@@ -172,7 +172,7 @@ def trip_features(spark, data_dir):
 
 
 def outlier_trips(spark, data_dir):
-    s, _ = _survivors(spark, data_dir)
+    s = staged(spark, data_dir)
     flagged = s.filter(F.col("_stage") == cleaning.STAGES[3]).select(*layers.trip_columns_of(s))
     return cleaning.add_trip_features(flagged)
 
@@ -181,11 +181,16 @@ def cleaning_funnel(spark, data_dir):
     return layers.funnel_from_staged(staged(spark, data_dir))
 
 
+def _refreshed(spark, data_dir):
+    """Land bronze and refresh silver from it."""
+    store = store_for(spark, data_dir)
+    bronze = layers.land_bronze(spark, _path(data_dir, "trip_records"), store).table
+    return store, layers.refresh_silver(store, bronze=bronze)
+
+
 def rejected_trips(spark, data_dir):
     """Land bronze, refresh silver (which stores the quarantine) and return it."""
-    store = store_for(spark, data_dir)
-    layers.land_bronze(spark, _path(data_dir, "trip_records"), store)
-    return layers.refresh_silver(store).reports["rejected"]
+    return _refreshed(spark, data_dir)[1].reports["rejected"]
 
 
 def trip_preview(spark, data_dir):
@@ -201,16 +206,12 @@ def bronze_landing(spark, data_dir):
 
 
 def silver_refresh(spark, data_dir):
-    store = store_for(spark, data_dir)
-    layers.land_bronze(spark, _path(data_dir, "trip_records"), store)
-    return layers.refresh_silver(store).table
+    return _refreshed(spark, data_dir)[1].table
 
 
 def gold_refresh(spark, data_dir):
-    store = store_for(spark, data_dir)
-    layers.land_bronze(spark, _path(data_dir, "trip_records"), store)
-    layers.refresh_silver(store)
-    return layers.refresh_gold(store).table
+    store, refreshed = _refreshed(spark, data_dir)
+    return layers.refresh_gold(store, silver=refreshed.table).table
 
 
 def medallion_rebuild(spark, data_dir):
@@ -224,11 +225,11 @@ def _gold_table(spark, data_dir, role, frame, order=None):
 
 
 def daily_metrics(spark, data_dir):
-    return _gold_table(spark, data_dir, "daily_metrics", metrics.daily_metrics(silver(spark, data_dir)), ["pickup_date"])
+    return _gold_table(spark, data_dir, "daily_metrics", metrics.daily_metrics(core_silver(spark, data_dir)), ["pickup_date"])
 
 
 def hourly_metrics(spark, data_dir):
-    return _gold_table(spark, data_dir, "hourly_metrics", metrics.hourly_metrics(silver(spark, data_dir)), ["pickup_hour"])
+    return _gold_table(spark, data_dir, "hourly_metrics", metrics.hourly_metrics(core_silver(spark, data_dir)), ["pickup_hour"])
 
 
 def popular_routes(spark, data_dir):
@@ -236,17 +237,17 @@ def popular_routes(spark, data_dir):
         spark,
         data_dir,
         "popular_routes",
-        metrics.popular_routes(silver(spark, data_dir)),
+        metrics.popular_routes(core_silver(spark, data_dir)),
         [F.desc("trip_count"), "PULocationID", "DOLocationID"],
     )
 
 
 def weekend_comparison(spark, data_dir):
-    return _gold_table(spark, data_dir, "weekend_comparison", metrics.weekend_comparison(silver(spark, data_dir)))
+    return _gold_table(spark, data_dir, "weekend_comparison", metrics.weekend_comparison(core_silver(spark, data_dir)))
 
 
 def time_of_day_metrics(spark, data_dir):
-    return _gold_table(spark, data_dir, "time_of_day_metrics", metrics.time_of_day_metrics(silver(spark, data_dir)))
+    return _gold_table(spark, data_dir, "time_of_day_metrics", metrics.time_of_day_metrics(core_silver(spark, data_dir)))
 
 
 def vendor_metrics(spark, data_dir):
@@ -254,48 +255,48 @@ def vendor_metrics(spark, data_dir):
         spark,
         data_dir,
         "vendor_metrics",
-        metrics.vendor_metrics(silver(spark, data_dir)),
+        metrics.vendor_metrics(core_silver(spark, data_dir)),
         [F.desc("total_trips"), F.asc_nulls_first("VendorID")],
     )
 
 
 def summary_metrics(spark, data_dir):
-    return _gold_table(spark, data_dir, "summary_metrics", metrics.summary_metrics(silver(spark, data_dir)))
+    return _gold_table(spark, data_dir, "summary_metrics", metrics.summary_metrics(core_silver(spark, data_dir)))
 
 
 # Report views.
 
 
 def busiest_hour(spark, data_dir):
-    return reports.busiest_hour(metrics.hourly_metrics(silver(spark, data_dir)))
+    return reports.busiest_hour(metrics.hourly_metrics(core_silver(spark, data_dir)))
 
 
 def highest_fare_hour(spark, data_dir):
-    return reports.highest_fare_hour(metrics.hourly_metrics(silver(spark, data_dir)))
+    return reports.highest_fare_hour(metrics.hourly_metrics(core_silver(spark, data_dir)))
 
 
 def top_revenue_band(spark, data_dir):
-    return reports.top_revenue_band(metrics.time_of_day_metrics(silver(spark, data_dir)))
+    return reports.top_revenue_band(metrics.time_of_day_metrics(core_silver(spark, data_dir)))
 
 
 def hourly_volume_vs_fare(spark, data_dir):
-    return reports.hourly_volume_vs_fare(metrics.hourly_metrics(silver(spark, data_dir)))
+    return reports.hourly_volume_vs_fare(metrics.hourly_metrics(core_silver(spark, data_dir)))
 
 
 def band_volume_vs_fare(spark, data_dir):
-    return reports.band_volume_vs_fare(metrics.time_of_day_metrics(silver(spark, data_dir)))
+    return reports.band_volume_vs_fare(metrics.time_of_day_metrics(core_silver(spark, data_dir)))
 
 
 def weekend_metric_matrix(spark, data_dir):
-    return reports.weekend_metric_matrix(metrics.weekend_comparison(silver(spark, data_dir)))
+    return reports.weekend_metric_matrix(metrics.weekend_comparison(core_silver(spark, data_dir)))
 
 
 def vendor_revenue_labels(spark, data_dir):
-    return reports.vendor_revenue_labels(metrics.vendor_metrics(silver(spark, data_dir)))
+    return reports.vendor_revenue_labels(metrics.vendor_metrics(core_silver(spark, data_dir)))
 
 
 def gold_totals_reconciliation(spark, data_dir):
-    s = silver(spark, data_dir)
+    s = _once(core_silver(spark, data_dir))
     tables = {
         "daily_metrics": metrics.daily_metrics(s),
         "hourly_metrics": metrics.hourly_metrics(s),
@@ -310,19 +311,19 @@ def gold_totals_reconciliation(spark, data_dir):
 
 
 def rolling_7day_revenue(spark, data_dir):
-    return metrics.rolling_7day_revenue(silver(spark, data_dir))
+    return metrics.rolling_7day_revenue(core_silver(spark, data_dir))
 
 
 def weekly_metrics(spark, data_dir):
-    return metrics.weekly_metrics(silver(spark, data_dir))
+    return metrics.weekly_metrics(core_silver(spark, data_dir))
 
 
 def vendor_day_rollup(spark, data_dir):
-    return metrics.vendor_day_rollup(silver(spark, data_dir))
+    return metrics.vendor_day_rollup(_once(core_silver(spark, data_dir)))
 
 
 def day_over_day_change(spark, data_dir):
-    return metrics.day_over_day_change(silver(spark, data_dir))
+    return metrics.day_over_day_change(_once(core_silver(spark, data_dir)))
 
 
 def passenger_count_distribution(spark, data_dir):
@@ -334,27 +335,27 @@ def tip_rate_by_hour(spark, data_dir):
 
 
 def zone_daily_pickups(spark, data_dir):
-    return metrics.zone_daily_pickups(silver(spark, data_dir))
+    return metrics.zone_daily_pickups(core_silver(spark, data_dir))
 
 
 def zone_hour_matrix(spark, data_dir):
-    return metrics.zone_hour_matrix(silver(spark, data_dir))
+    return metrics.zone_hour_matrix(core_silver(spark, data_dir))
 
 
 def top_zones_per_day(spark, data_dir):
-    return metrics.top_zones_per_day(silver(spark, data_dir))
+    return metrics.top_zones_per_day(core_silver(spark, data_dir))
 
 
 def zone_route_report(spark, data_dir):
-    return zones.zone_route_report(silver(spark, data_dir), lookup(spark, data_dir, "taxi_zones"))
+    return zones.zone_route_report(core_silver(spark, data_dir), lookup(spark, data_dir, "taxi_zones"))
 
 
 def borough_flow_matrix(spark, data_dir):
-    return zones.borough_flow_matrix(silver(spark, data_dir), lookup(spark, data_dir, "taxi_zones"))
+    return zones.borough_flow_matrix(core_silver(spark, data_dir), lookup(spark, data_dir, "taxi_zones"))
 
 
 def airport_trip_metrics(spark, data_dir):
-    return zones.airport_trip_metrics(silver(spark, data_dir), lookup(spark, data_dir, "taxi_zones"))
+    return zones.airport_trip_metrics(_once(core_silver(spark, data_dir)), lookup(spark, data_dir, "taxi_zones"))
 
 
 def payment_mix(spark, data_dir):
@@ -366,15 +367,15 @@ def rate_code_mix(spark, data_dir):
 
 
 def median_fare_by_hour(spark, data_dir):
-    return quantiles.median_fare_by_hour(silver(spark, data_dir))
+    return quantiles.median_fare_by_hour(_once(core_silver(spark, data_dir)))
 
 
 def approx_fare_quantiles_by_day(spark, data_dir):
-    return quantiles.approx_fare_quantiles_by_day(silver(spark, data_dir))
+    return quantiles.approx_fare_quantiles_by_day(core_silver(spark, data_dir))
 
 
 def approx_distinct_routes(spark, data_dir):
-    return quantiles.approx_distinct_routes(silver(spark, data_dir))
+    return quantiles.approx_distinct_routes(core_silver(spark, data_dir))
 
 
 # Revisions.
@@ -390,40 +391,38 @@ def revision_history_audit(spark, data_dir):
 
 def silver_upsert_revisions(spark, data_dir):
     """Refresh silver from the feed, then merge the revision feed into it by key."""
-    store = store_for(spark, data_dir)
-    layers.land_bronze(spark, _path(data_dir, "trip_records"), store)
-    layers.refresh_silver(store)
-    return layers.merge_revisions_into_silver(store, trip_revision_feed(spark, data_dir))
+    store, refreshed = _refreshed(spark, data_dir)
+    return layers.merge_revisions_into_silver(store, trip_revision_feed(spark, data_dir), refreshed=refreshed)
 
 
 # Zone graphs.
 
 
 def zone_flow_rank(spark, data_dir):
-    return graph.zone_flow_rank(silver(spark, data_dir))
+    return graph.zone_flow_rank(_once(core_silver(spark, data_dir)))
 
 
 def route_graph_components(spark, data_dir):
-    return graph.route_graph_components(silver(spark, data_dir))
+    return graph.route_graph_components(_once(core_silver(spark, data_dir)))
 
 
 # Models.
 
 
 def trip_duration_model(spark, data_dir):
-    return models.trip_duration_model(silver(spark, data_dir))
+    return models.trip_duration_model(_once(silver(spark, data_dir)))
 
 
 def fare_estimate_model(spark, data_dir):
-    return models.fare_estimate_model(silver(spark, data_dir))
+    return models.fare_estimate_model(_once(silver(spark, data_dir)))
 
 
 def zone_demand_forecast(spark, data_dir):
-    return models.zone_demand_forecast(silver(spark, data_dir))
+    return models.zone_demand_forecast(_once(silver(spark, data_dir)))
 
 
 def fare_anomaly_clusters(spark, data_dir):
-    return models.fare_anomaly_clusters(silver(spark, data_dir))
+    return models.fare_anomaly_clusters(_once(silver(spark, data_dir)))
 
 
 # Further audits and rollups.

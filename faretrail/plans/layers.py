@@ -10,30 +10,18 @@ beside the layer they describe, so they can be queried like the data.
 from __future__ import annotations
 
 import logging
-import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, CleaningRules, TableSettings, TripColumns, checkpoint_dir
+from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, CleaningRules, TableSettings, TripColumns
 from ..operators import cleaning, metrics, profiling, revisions
 from ..sources.feeds import read_trip_feed, require_columns
-from ..sources.fingerprint import build_key
 from ..sources.tables import TableStore
 
 log = logging.getLogger("faretrail")
 
-# One rebuild of a given silver table at a time within this process, so
-# queries running in parallel threads share one rebuild instead of racing.
-_REBUILD_LOCKS: dict[str, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
-
-
-def _rebuild_lock(path: str) -> threading.Lock:
-    with _LOCKS_GUARD:
-        return _REBUILD_LOCKS.setdefault(path, threading.Lock())
-
 GOLD_TABLES = (
     "daily_metrics",
     "hourly_metrics",
@@ -62,38 +50,20 @@ BRONZE_AUDITS = (
 SILVER_REPORTS = ("rejected", "silver_funnel", "silver_nulls_after_dedup", "silver_outlier_sample", "applied_revisions")
 
 
-def _current(store: TableStore, role: str, key: str, tables) -> bool:
-    """The stage's tables are complete and were built from exactly this input."""
-    return bool(key) and store.marker(role) == key and all(store.exists(t) for t in tables)
-
-
 def land_bronze(
     spark: SparkSession,
     source_path: str,
     store: TableStore,
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
-    force: bool = False,
 ) -> LayerResult:
     """Check the raw feed's required columns, store its audits, land it unchanged.
 
     The audits read the raw files, never feed the write, and are kept as
     tables: shape, column profile, null counts, repeated keys, repeated keys
     outside the reversing vendor, and negative amounts outside it.
-
-    The stage records a build key (raw file fingerprint, code, settings); when
-    its tables are complete for the same key it is not redone unless force is
-    set, so a restart after a stop resumes at the first incomplete stage. The
-    key is cleared before a rebuild, so a partial rebuild is never current.
     """
-    key = build_key(spark, source_path, cols, rules)
-    if not force and _current(store, "bronze", key, ("bronze",) + BRONZE_AUDITS):
-        return LayerResult(store.read("bronze"), {t: store.read(t) for t in BRONZE_AUDITS})
-    raw = read_trip_feed(spark, source_path)
-    store.set_marker("bronze", "")
-    result = land_bronze_frame(raw, store, cols, rules)
-    store.set_marker("bronze", key)
-    return result
+    return land_bronze_frame(read_trip_feed(spark, source_path), store, cols, rules)
 
 
 def land_bronze_frame(
@@ -137,42 +107,16 @@ def refresh_silver(
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
     sample_size: int = 10,
-    force: bool = False,
+    bronze: DataFrame | None = None,
 ) -> LayerResult:
-    """Clean and enrich the stored bronze table into silver.
+    """Clean and enrich the stored bronze table (or the version given) into silver.
 
     The dedup shuffle runs once: survivors are stored in a staging table with
     their copy count and first failing stage. Silver, the quarantine of
     rejected rows, the stage funnel, the null report after dedup and the
     outlier sample are all read from that table.
     """
-    source = store.marker("bronze") or ""
-    key = _silver_key(source) if source else ""
-    if not force and _current(store, "silver_reports", key, ("silver",) + SILVER_REPORTS) and store.marker("silver") == key:
-        return LayerResult(store.read("silver"), {t: store.read(t) for t in SILVER_REPORTS})
-    bronze = store.read("bronze")
-    staging_key = _staging_key(source) if source else ""
-    staged = None
-    if staging_key and store.marker("silver_staging") == staging_key and store.exists("silver_staging"):
-        # The dedup survivors of this very input are already stored.
-        staged = store.read("silver_staging")
-    store.set_marker("silver", "")
-    store.set_marker("silver_reports", "")
-    if staged is None:
-        store.set_marker("silver_staging", "")
-    result = refresh_silver_frame(bronze, store, cols, rules, sample_size, staged=staged)
-    store.set_marker("silver_staging", staging_key)
-    store.set_marker("silver", key)
-    store.set_marker("silver_reports", key)
-    return result
-
-
-def _silver_key(bronze_key: str) -> str:
-    return f"silver:{bronze_key}"
-
-
-def _staging_key(bronze_key: str) -> str:
-    return f"staging:{bronze_key}"
+    return refresh_silver_frame(store.read("bronze") if bronze is None else bronze, store, cols, rules, sample_size)
 
 
 def staged_survivors(deduped: DataFrame, cols: TripColumns, rules: CleaningRules) -> DataFrame:
@@ -190,11 +134,9 @@ def refresh_silver_frame(
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
     sample_size: int = 10,
-    staged: DataFrame | None = None,
 ) -> LayerResult:
-    if staged is None:
-        deduped = cleaning.dedup_trips(bronze, cols, copies_column="_copies")
-        staged = store.replace(staged_survivors(deduped, cols, rules), "silver_staging")
+    deduped = cleaning.dedup_trips(bronze, cols, copies_column="_copies")
+    staged = store.replace(staged_survivors(deduped, cols, rules), "silver_staging")
     trip_cols = list(bronze.columns)
     survivors = staged.select(*trip_cols)
     passing = staged.filter(F.col("_stage").isNull()).select(*trip_cols)
@@ -307,22 +249,13 @@ def headline_facts(hourly: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def refresh_gold(store: TableStore, cols: TripColumns = DEFAULT_COLUMNS, force: bool = False) -> LayerResult:
-    """Rebuild the seven gold tables from the stored silver table.
+def refresh_gold(store: TableStore, cols: TripColumns = DEFAULT_COLUMNS, silver: DataFrame | None = None) -> LayerResult:
+    """Rebuild the seven gold tables from the stored silver table (or the version given).
 
     Each aggregate reads only the silver columns it needs and is written
-    once; the headline facts are read from the written tables. Like the other
-    stages it is skipped when its tables are complete for the same silver.
+    once; the headline facts are read from the written tables.
     """
-    silver_key = store.marker("silver") or ""
-    key = f"gold:{silver_key}" if silver_key and silver_key != "revised" else ""
-    if not force and _current(store, "gold", key, GOLD_TABLES):
-        written = {t: store.read(t) for t in GOLD_TABLES}
-    else:
-        store.set_marker("gold", "")
-        silver = store.read("silver")
-        written = store.replace_many(gold_frames(silver, cols))
-        store.set_marker("gold", key)
+    written = store.replace_many(gold_frames(store.read("silver") if silver is None else silver, cols))
     facts = headline_facts(written["hourly_metrics"], written["time_of_day_metrics"])
     return LayerResult(facts, written)
 
@@ -341,10 +274,9 @@ def rebuild_medallion(
     again from the start.
     """
     store = TableStore(spark, settings)
-    land_bronze(spark, source_path, store, cols, rules)
-    refresh_silver(store, cols, rules)
-    refresh_gold(store, cols)
-    return store.read("summary_metrics")
+    bronze = land_bronze(spark, source_path, store, cols, rules).table
+    silver = refresh_silver(store, cols, rules, bronze=bronze).table
+    return refresh_gold(store, cols, silver).reports["summary_metrics"]
 
 
 def _no_applied_revisions(trips: DataFrame, cols: TripColumns) -> DataFrame:
@@ -360,84 +292,23 @@ def merge_revisions_into_silver(
     revision_feed: DataFrame,
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
+    refreshed: LayerResult | None = None,
 ) -> DataFrame:
-    """Merge the latest revisions into the stored silver table by trip key.
+    """Merge the latest revisions into the stored silver table (or the one just refreshed) by trip key.
 
     Matched trips are updated (or removed when the revised row fails a rule),
     unmatched ones inserted; the applied_revisions table remembers which
-    revision is in force per trip, so re-merging changes nothing. Both new
-    tables are first materialised in the reliable checkpoint folder, since
-    they are computed from the very tables they replace. Silver is written
-    before the applied marks: a stop in between only causes the same merge to
-    be applied again, which is harmless.
+    revision is in force per trip, so re-merging changes nothing. Both tables
+    are written as new versions. Silver is written before the applied marks: a
+    stop in between only causes the same merge to be applied again, which is
+    harmless.
     """
-    silver = store.read("silver")
-    applied = store.read("applied_revisions") if store.exists("applied_revisions") else None
+    if refreshed is not None:
+        silver, applied = refreshed.table, refreshed.reports["applied_revisions"]
+    else:
+        silver = store.read("silver")
+        applied = store.read("applied_revisions") if store.exists("applied_revisions") else None
     new_silver, new_applied = revisions.merge_revisions(silver, applied, revision_feed, cols, rules)
-    checkpoint_dir(store.spark)
-    new_silver = new_silver.checkpoint(eager=True)
-    new_applied = new_applied.checkpoint(eager=True)
-    # Silver now holds revised trips: it is no longer the plain silver of its source.
-    store.set_marker("silver", "revised")
-    store.set_marker("silver_reports", "")
     stored = store.replace(new_silver, "silver")
     store.replace(new_applied, "applied_revisions")
     return stored
-
-
-def current_silver(
-    spark: SparkSession,
-    source_path: str,
-    store: TableStore,
-    cols: TripColumns = DEFAULT_COLUMNS,
-    rules: CleaningRules = DEFAULT_RULES,
-) -> DataFrame:
-    """The stored silver table when it was built from the current raw files,
-    otherwise silver rebuilt from them (and stored).
-
-    The marker holds the build key (a fingerprint of the raw files' names,
-    lengths and modification times, the code and the settings); it is cleared
-    before a rebuild and set after it, so a stop part-way never leaves a stale
-    table marked current. Reports and
-    consumers of silver then read the stored table instead of repeating the
-    dedup shuffle over the raw feed.
-    """
-    source = build_key(spark, source_path, cols, rules)
-    key = _silver_key(source) if source else ""
-    with _rebuild_lock(store.settings.path("silver")):
-        if key and store.marker("silver") == key and store.exists("silver"):
-            return store.read("silver")
-        staged = current_staging(spark, source_path, store, cols, rules)
-        store.set_marker("silver", "")
-        store.set_marker("silver_reports", "")
-        passing = staged.filter(F.col("_stage").isNull()).select(*trip_columns_of(staged))
-        silver = store.replace(cleaning.add_trip_features(passing, cols), "silver")
-        store.replace(_no_applied_revisions(staged, cols), "applied_revisions")
-        store.set_marker("silver", key)
-        return silver
-
-
-def current_staging(
-    spark: SparkSession,
-    source_path: str,
-    store: TableStore,
-    cols: TripColumns = DEFAULT_COLUMNS,
-    rules: CleaningRules = DEFAULT_RULES,
-) -> DataFrame:
-    """The stored dedup survivors (with _copies and _stage) when current for
-    the raw files, otherwise rebuilt from them with one dedup shuffle.
-
-    Silver, the funnel, the null report after dedup and the outlier report
-    are all cut from this table.
-    """
-    source = build_key(spark, source_path, cols, rules)
-    key = _staging_key(source) if source else ""
-    with _rebuild_lock(store.settings.path("silver_staging")):
-        if key and store.marker("silver_staging") == key and store.exists("silver_staging"):
-            return store.read("silver_staging")
-        raw = read_trip_feed(spark, source_path)
-        store.set_marker("silver_staging", "")
-        deduped = cleaning.dedup_trips(raw, cols, copies_column="_copies")
-        staged = store.replace(staged_survivors(deduped, cols, rules), "silver_staging")
-        store.set_marker("silver_staging", key)
-        return staged

@@ -1,19 +1,26 @@
 """Stored layer tables: replace, read back and drop, in a configurable
 namespace and location.
 
-Each table is a directory of files under settings.root/namespace/name and is
-also registered in the session catalog as an external table, so SQL users can
-query it by name. A replace rewrites rows and schema in full (never appends),
-which makes every job safe to rerun from its start.
+Every write of a table goes to a new folder under settings.root/namespace/name,
+and a small file then names it the current version. Files that an earlier result
+still reads are never touched, and a stopped write leaves the table as it was.
+The current version is also registered in the session catalog as an external
+table, so SQL users can query it by name.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import TableSettings, checkpoint_dir
+from ..config import TableSettings
+
+# Dropping and creating a catalog entry are two statements.
+_CATALOG = threading.Lock()
 
 
 def _quote(identifier: str) -> str:
@@ -30,28 +37,26 @@ class TableStore:
     def _qualified(self, role: str) -> str:
         return f"{_quote(self.settings.namespace)}.{_quote(self.settings.name(role))}"
 
-    def _register(self, role: str) -> None:
+    def _register(self, role: str, location: str) -> None:
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.settings.namespace)}")
-        spark.sql(f"DROP TABLE IF EXISTS {self._qualified(role)}")
-        location = self.settings.path(role).replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE {self._qualified(role)} USING {self.settings.fmt} LOCATION '{location}'"
-        )
-
-    def replace(self, df: DataFrame, role: str, reads_itself: bool = False) -> DataFrame:
-        """Write df as the whole table (rows and schema), then return it read back.
-
-        Spark refuses to overwrite files that the plan itself reads; a caller
-        whose df is computed from this very table passes reads_itself, and
-        the lineage is first cut in the reliable checkpoint folder.
+        escaped = location.replace("'", "\\'")
+        with _CATALOG:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.settings.namespace)}")
+            spark.sql(f"DROP TABLE IF EXISTS {self._qualified(role)}")
+            spark.sql(f"CREATE TABLE {self._qualified(role)} USING {self.settings.fmt} LOCATION '{escaped}'")
+
+    def replace(self, df: DataFrame, role: str) -> DataFrame:
+        """Write df as the whole table (rows and schema), then return exactly these files read back.
+
+        df may be computed from the table's present version.
         """
-        if reads_itself:
-            checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        df.write.format(self.settings.fmt).mode("overwrite").save(self.settings.path(role))
-        self._register(role)
-        return self.read(role)
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        location = f"{self.settings.path(role)}/{version}"
+        df.write.format(self.settings.fmt).save(location)
+        path, fs = self._fs_path(f"{self._versions_path(role)}/{version}")
+        fs.create(path).close()
+        self._register(role, location)
+        return self.spark.read.format(self.settings.fmt).load(location)
 
     def replace_many(self, frames: dict, parallel: int = 4) -> dict:
         """Replace several independent tables, submitting their jobs concurrently.
@@ -90,39 +95,25 @@ class TableStore:
         finally:
             stream.close()
 
+    def _versions_path(self, role: str) -> str:
+        return f"{self.settings.root.rstrip('/')}/{self.settings.namespace}/_versions/{self.settings.name(role)}"
+
+    def current_version(self, role: str) -> str | None:
+        """The last version whose write completed."""
+        path, fs = self._fs_path(self._versions_path(role))
+        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+        return max(names, default=None)
+
     def read(self, role: str) -> DataFrame:
-        return self.spark.read.format(self.settings.fmt).load(self.settings.path(role))
+        version = self.current_version(role)
+        if version is None:
+            raise FileNotFoundError(f"table {self.settings.qualified(role)} has not been written")
+        return self.spark.read.format(self.settings.fmt).load(f"{self.settings.path(role)}/{version}")
 
     def exists(self, role: str) -> bool:
-        """True when the table's last write completed."""
-        path, fs = self._fs_path(self.settings.path(role) + "/_SUCCESS")
-        return bool(fs.exists(path))
+        return self.current_version(role) is not None
 
     def drop(self, roles) -> None:
-        """Drop catalog entries if they exist (files stay; the next replace rewrites them)."""
+        """Drop catalog entries if they exist; files stay."""
         for role in roles:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(role)}")
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by name."""
-    return spark.read.table(name)
-
-
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
-    """Replace a catalog table's rows and schema (an external table when path is given)."""
-    writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-
-
-def overwrite_table(df: DataFrame, name: str) -> None:
-    """Overwrite a catalog table in the session's default format."""
-    df.write.mode("overwrite").saveAsTable(name)
-
-
-def drop_tables(spark: SparkSession, names) -> None:
-    """Drop each named table if it exists; names are passed as parameters, not spliced."""
-    for name in names:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})

@@ -29,13 +29,13 @@ def _null_safe(left: DataFrame, right: DataFrame, key) -> F.Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
 
-def trip_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """The folder's Parquet files as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def trip_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """A folder's Parquet files (or one file) as a stream, a few files per micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    return reader.parquet(source)
 
 
 def run_until_caught_up(writer, checkpoint: str):

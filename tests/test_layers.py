@@ -117,23 +117,45 @@ def test_exact_sums_ignore_row_order(spark):
     assert nan != nan
 
 
-def test_stages_are_redone_only_when_their_input_changes(spark, scratch_dir):
+def test_stages_follow_their_input_and_ignore_what_was_stored(spark, scratch_dir):
     src = os.path.join(scratch_dir, "feed")
     edge_frame(spark).drop("id").write.parquet(src)
-    settings = TableSettings(root=scratch_dir, namespace="incr")
-    store = TableStore(spark, settings)
-    layers.land_bronze(spark, src, store)
-    key = store.marker("bronze")
-    layers.refresh_silver(store)
-    first = store.read("silver").count()
-    # Same input: the stages are current and keep their tables.
-    layers.land_bronze(spark, src, store)
-    assert store.marker("bronze") == key
-    assert layers.refresh_silver(store).table.count() == first
-    # A new file arrives: bronze and silver are rebuilt from it.
+    store = _store(spark, scratch_dir, "again")
+    first = layers.land_bronze(spark, src, store).table
+    n = first.count()
+    store.replace(first.limit(1), "bronze")
+    assert layers.land_bronze(spark, src, store).table.count() == n
     edge_frame(spark).drop("id").limit(1).write.mode("append").parquet(src)
-    layers.land_bronze(spark, src, store)
-    assert store.marker("bronze") != key
-    assert store.read("bronze").count() == 25
-    layers.refresh_silver(store)
-    assert store.marker("silver") == "silver:" + store.marker("bronze")
+    assert layers.land_bronze(spark, src, store).table.count() == n + 1
+
+
+def test_results_stay_readable_after_the_table_is_replaced(spark, scratch_dir):
+    store = _store(spark, scratch_dir, "kept")
+    earlier = store.replace(spark.range(5).toDF("a"), "silver")
+    later = store.replace(earlier.filter("a > 2"), "silver")
+    assert (earlier.count(), later.count(), store.read("silver").count()) == (5, 2, 2)
+    assert spark.table("kept.trips_silver").count() == 2
+
+
+def test_rollup_of_no_trips_has_a_grand_total(spark):
+    from faretrail.operators import cleaning
+
+    silver = cleaning.add_trip_features(edge_frame(spark).limit(0))
+    rows = metrics.vendor_day_rollup(silver).collect()
+    assert [(r["level"], r["total_trips"]) for r in rows] == [("all", 0)]
+
+
+def test_sums_of_many_large_values_do_not_overflow(spark):
+    from faretrail.functions.measures import exact_sum
+
+    assert spark.range(200).agg(exact_sum(F.lit(9e14) + F.col("id") * 0)).first()[0] == pytest.approx(200 * 9e14)
+
+
+def test_flags_are_trimmed_of_all_white_space_and_large_fares_are_reported(spark):
+    from faretrail.operators import profiling
+
+    rows = edge_frame(spark).limit(1)
+    flags = rows.withColumn("store_and_fwd_flag", F.lit("\tY\n"))
+    assert profiling.store_and_forward_share(flags).first()["held_rows"] == 1
+    large = rows.withColumns({"fare_amount": F.lit(1.0), "total_amount": F.lit(1e15)})
+    assert profiling.fee_reconciliation(large).count() == 1
