@@ -140,7 +140,7 @@ def quality_scores(
 
     vocabulary = telling_words(labelled, settings)
     labelled, held, pool = (
-        vocabulary.transform(rows).drop("tokens").checkpoint() for rows in (labelled, held, picked.filter("good IS NULL").drop("good"))
+        vocabulary.transform(rows).drop("tokens").coalesce(4).checkpoint() for rows in (labelled, held, picked.filter("good IS NULL").drop("good"))
     )
     words, page = _fit(labelled, "words", 0.0003), _fit(labelled, "page", 0.0005)
     for _ in range(settings.rounds):

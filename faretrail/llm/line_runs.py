@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from ..config import checkpoint_dir
 
-_PLACE = F.struct("id", "key", "at")
-
-
 def _repeated(runs: DataFrame) -> DataFrame:
     """The runs that occur more than once; later tells whether an earlier copy exists."""
-    groups = runs.groupBy("name", "check").agg(F.min(_PLACE).alias("first"), F.max(_PLACE).alias("last")).filter("first != last")
-    return runs.join(groups.drop("last"), ["name", "check"]).withColumn("later", _PLACE != F.col("first")).drop("first")
+    place = F.struct("id", "key", "at")
+    groups = runs.groupBy("name", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    return runs.join(groups.drop("last"), ["name", "check"]).withColumn("later", place != F.col("first")).drop("first")
 
 
 def repeated_passages(lines: DataFrame, min_chars: int) -> DataFrame:

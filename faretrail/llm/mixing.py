@@ -56,10 +56,11 @@ def _place(id_col: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(id_col), 64 - BITS * LEVELS)
 
 
-def _by_source(rows: DataFrame, sources: DataFrame, condition: Column = F.lit(True)) -> DataFrame:
+def _by_source(rows: DataFrame, sources: DataFrame, condition: Column | None = None) -> DataFrame:
     """Join rows with the table of sources, which is broadcast if its row count allows."""
+    same = F.col("source").eqNullSafe(F.col("of"))
     small = sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    return rows.join(F.broadcast(sources) if small else sources, F.col("source").eqNullSafe(F.col("of")) & condition)
+    return rows.join(F.broadcast(sources) if small else sources, same if condition is None else same & condition)
 
 
 def _fill(sized: DataFrame, state: DataFrame, eligible: Column) -> DataFrame:
@@ -94,7 +95,7 @@ def _fill(sized: DataFrame, state: DataFrame, eligible: Column) -> DataFrame:
 
 
 def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per source (of) with what _COPIES needs to decide on each document.
+    """One row per source (of) with what _copies needs to decide on each document.
 
     The documents under a hash threshold are taken once more than the rest. The
     document at the threshold may be long, so what is then left of the budget
@@ -124,8 +125,9 @@ def _mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights,
     return sized, _thresholds(sized, source_targets(sources, weights, share, most_repeats))
 
 
-_LATER = (F.col("place") > F.col("until")) & (F.col("size") <= F.col("fits")) & (F.col("place") < F.col("threshold"))
-_COPIES = F.col("copies") + ((F.col("place") < F.col("until")) | _LATER).cast("int")
+def _copies() -> Column:
+    later = (F.col("place") > F.col("until")) & (F.col("size") <= F.col("fits")) & (F.col("place") < F.col("threshold"))
+    return F.col("copies") + ((F.col("place") < F.col("until")) | later).cast("int")
 
 
 def mix_sources(
@@ -151,8 +153,8 @@ def mix_sources(
         "size",
         "source_size",
         "target",
-        (F.col("size") * _COPIES).cast("long").alias("taken"),
-        _COPIES.alias("copies"),
+        (F.col("size") * _copies()).cast("long").alias("taken"),
+        _copies().alias("copies"),
     )
 
 
@@ -173,7 +175,7 @@ def mixed_documents(
         word_count(F.col(text_col)).alias("size"),
         _place(id_col).alias("place"),
     )
-    return _by_source(rows, thresholds).select("row", F.explode(F.array_repeat(F.lit(1), _COPIES))).select("row.*")
+    return _by_source(rows, thresholds).select("row", F.explode(F.array_repeat(F.lit(1), _copies()))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
