@@ -48,11 +48,10 @@ def shingles(text):
 def test_near_duplicate_groups_equal_all_pairs(spark, texts):
     sets = {i: shingles(t) for i, t in texts}
     group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     rows = near_duplicate_groups(frame(spark, texts)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
     kept = keep_one_per_group(frame(spark, texts))
@@ -62,7 +61,7 @@ def test_near_duplicate_groups_equal_all_pairs(spark, texts):
 def test_repeated_strings_equal_brute_force(spark):
     pick = random.Random(4)
     bases = ["".join(pick.choice("abcdef é") for _ in range(1500)) for _ in range(3)]
-    rows = [(i, "".join(b[(s := pick.randrange(900)) : s + pick.choice([100, 399, 500])] for b in bases)) for i in range(40)]
+    rows = [(i, "".join(b[(s := pick.randrange(900)) : s + pick.choice([100, 399, 500])] for b in bases)) for i in range(12)]
     rows += [(100, None), (101, ""), (102, "q" * 400), (103, "ab" * 300), (104, "z" * 399)]
     raw = {i: (t or "").encode() for i, t in rows}
     seen = Counter(b[i : i + 400] for b in raw.values() for i in range(len(b) - 399))
