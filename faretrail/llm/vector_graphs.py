@@ -214,14 +214,36 @@ def link_vectors(
     n_links counts the other vectors linked directly, component_id is the
     smallest id reachable by links, and kept marks it. Vectors that are null,
     empty, zero or hold null or non-finite components link with nothing; nor do
-    vectors of different lengths. Ids must be unique: rows that share one count
-    as one vector's. shard_vectors bounds a shard's size.
+    vectors of different lengths. Vectors of equal direction are searched once
+    and counted by their number, so a vector with many copies costs no more than
+    another. Of rows that share an id, the greatest unit vector counts for all.
+    shard_vectors bounds a shard's size.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
     given = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    units = given.mapInArrow(_unit_vectors, "id long, dims int, vector binary").checkpoint()
-    n = units.count()
+    units = given.mapInArrow(_unit_vectors, "id long, dims int, vector binary")
+    units = units.groupBy("id").agg(F.max(F.struct("dims", "vector")).alias("unit")).select("id", "unit.*", F.md5("unit.vector").alias("key")).checkpoint()
+    equal = units.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    heads = units.drop("key").join(equal.select(F.col("head").alias("id")), "id").checkpoint()
+    links = _links(heads, equal.count(), least_cosine, shard_vectors)
+
+    ends = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    others = ends.join(equal.select(F.col("head").alias("dst"), "copies"), "dst").groupBy(F.col("src").alias("head")).agg(F.sum("copies").alias("others"))
+    groups = connected_components(links).withColumnRenamed("node", "head")
+    known = equal.join(others, "head", "left").join(groups, "head", "left").select(
+        "key", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "head").alias("component")
+    )
+    component = F.coalesce("component", "id")
+    return (
+        given.select("id")
+        .join(units.select("id", "key").join(known, "key").drop("key"), "id", "left")
+        .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    )
+
+
+def _links(units: DataFrame, n: int, least_cosine: float, shard_vectors: int) -> DataFrame:
+    """Pairs src < dst of the n unit vectors whose cosine reaches least_cosine."""
     shards, slices = max(6, ceil(n / shard_vectors)), max(2, ceil(n / 10_000))
     place = F.xxhash64("id", F.lit("shard"))
     dealt = units.withColumn("place", place).withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
@@ -234,16 +256,7 @@ def link_vectors(
     copies = graphs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     keys = ("dims", "shard", "slice")
     links = searched.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInPandas(_search_shard(least_cosine - 1e-4), "src long, dst long")
-    links = links.distinct().checkpoint()
-    counts = links.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    component = F.coalesce("component", "id")
-    return (
-        given.select("id")
-        .join(counts, "id", "left")
-        .join(groups, "id", "left")
-        .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
-    )
+    return links.distinct().checkpoint()
 
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

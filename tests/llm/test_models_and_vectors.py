@@ -45,3 +45,11 @@ def test_vector_links_equal_all_pairs(spark):
     assert 0.97 * near.sum() <= found <= near.sum()
     assert all(got[i]["n_links"] <= near[i].sum() for i in range(len(rows)))
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i, _ in odd)
+
+
+def test_equal_vectors_are_counted_and_share_a_component(spark):
+    rows = [(i, [1.0, 0.0, 0.0]) for i in range(5, 45)] + [(3, [0.95, 0.31, 0.0]), (50, [0.0, 0.0, 1.0]), (50, [0.0, 0.0, 1.0])]
+    got = {r["vec_id"]: tuple(r)[1:] for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got[3] == (40, 3, True)
+    assert all(got[i] == (40, 3, False) for i in range(5, 45))
+    assert got[50] == (0, 50, True)
