@@ -27,6 +27,7 @@ from .components import connected_components
 from .word_hashes import mix, shingle_sets, text_chunks
 
 BANDS, ROWS = 32, 4
+LARGEST_FIRST = 64
 _SEEDS = np.random.default_rng(3).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -124,10 +125,11 @@ def near_duplicate_groups(
         filled.join(equal, ["mark", "mark2"]).filter("id != head").select(F.col("head").alias("src"), F.col("id").alias("dst"))
     )
     heads = filled.join(equal, ["mark", "mark2"]).filter("id = head").dropDuplicates(["mark", "mark2"])
-    cells = heads.select("id", F.explode("regions").alias("region"))
+    cells = heads.select("id", "n_shingles", F.explode("regions").alias("region"))
     pivots = cells.groupBy("region").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
     cells = cells.join(pivots.select("region", "pivot"), "region").checkpoint()
 
+    texts = texts.join(cells.select("id").distinct(), "id", "left_semi").checkpoint()
     first = cells.filter("id != pivot").select("pivot", "id").distinct()
     measured = _measure(first, texts, shingle_words).checkpoint()
     links = links.union(_close(measured, similarity_percent)).checkpoint()
@@ -137,10 +139,10 @@ def near_duplicate_groups(
     radius, taken = 1 - similarity_percent / 100 + 1e-9, 4
     groups = connected_components(links)
     while True:
-        cells = _undecided(cells, groups).checkpoint()
+        cells = _undecided(cells, groups, largest_first=taken < LARGEST_FIRST).checkpoint()
         if cells.isEmpty():
             break
-        pairs = _pairs_with_pivots(cells, taken, radius)
+        pairs = _pairs_with_pivots(cells, taken, radius, similarity_percent)
         measured = _measure(pairs, texts, shingle_words)
         links = links.union(_close(measured, similarity_percent)).checkpoint()
         groups = connected_components(links)
@@ -153,13 +155,18 @@ def near_duplicate_groups(
     )
 
 
-def _undecided(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """Regions that still hold several components; turn numbers their documents, smallest component first."""
+def _undecided(cells: DataFrame, groups: DataFrame, largest_first: bool) -> DataFrame:
+    """Regions that still hold several components; turn numbers their documents by the size of their component.
+
+    With the largest first, documents outside a large group meet a few of its
+    members, which mostly links them. The few that stay outside are settled
+    soonest as pivots themselves, with the smallest first.
+    """
     grouped = cells.drop("group", "turn").join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "id"))
     sizes = grouped.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
     split = sizes.groupBy("region").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("region")
-    order = Window.partitionBy("region").orderBy("n", "group")
+    order = Window.partitionBy("region").orderBy(F.desc("n") if largest_first else F.asc("n"), "group")
     sizes = sizes.join(split, "region").withColumn("before", F.sum("n").over(order) - F.col("n"))
     within = Window.partitionBy("region", "group").orderBy("id")
     return (
@@ -169,26 +176,31 @@ def _undecided(cells: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_pivots(cells: DataFrame, taken: int, radius: float) -> DataFrame:
-    """Pairs of a region's next pivots with its later documents of other components within the triangle window."""
+def _pairs_with_pivots(cells: DataFrame, taken: int, radius: float, percent: int) -> DataFrame:
+    """Pairs of a region's next pivots with its later documents of other components.
+
+    Left out are pairs outside the triangle window, and those whose set sizes
+    alone rule out the similarity.
+    """
     chosen = cells.filter(F.col("turn") <= taken).select(
         "region",
         F.col("id").alias("other"),
         F.col("turn").alias("other_turn"),
         F.col("group").alias("other_group"),
         F.col("distance").alias("other_distance"),
+        F.col("n_shingles").alias("other_shingles"),
     )
     return (
         cells.join(chosen, "region")
         .filter("turn > other_turn AND `group` != other_group")
         .filter(F.abs(F.col("distance") - F.col("other_distance")) <= radius)
+        .filter(F.least("n_shingles", "other_shingles") * 100 >= F.greatest("n_shingles", "other_shingles") * percent)
         .select(F.least("id", "other").alias("pivot"), F.greatest("id", "other").alias("id"))
         .distinct()
     )
 
 
 def _measure(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    texts = texts.filter("id IS NOT NULL")
     pivot_texts = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
     both = pairs.join(texts, "id").join(pivot_texts, "pivot").select("pivot", "pivot_text", "id", "text")
     return (
