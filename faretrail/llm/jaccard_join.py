@@ -130,11 +130,14 @@ def near_duplicate_groups(
     cells = cells.join(pivots.select("region", "pivot"), "region").checkpoint()
 
     texts = texts.join(cells.select("id").distinct(), "id", "left_semi").checkpoint()
-    first = cells.filter("id != pivot").select("pivot", "id").distinct()
-    measured = _measure(first, texts, shingle_words).checkpoint()
+    first = cells.groupBy("id").agg(F.min("pivot").alias("pivot")).filter("id != pivot")
+    measured = _measure(first.select("pivot", "id"), texts, shingle_words).checkpoint()
     links = links.union(_close(measured, similarity_percent)).checkpoint()
-    distance = measured.select("pivot", "id", (1 - F.col("shared") / F.col("united")).alias("distance"))
-    cells = cells.filter("id != pivot").join(distance, ["pivot", "id"])
+    rest = _apart(cells, connected_components(links)).join(measured, ["pivot", "id"], "left_anti")
+    more = _measure(rest, texts, shingle_words).checkpoint()
+    links = links.union(_close(more, similarity_percent)).checkpoint()
+    distance = measured.union(more).select("pivot", "id", (1 - F.col("shared") / F.col("united")).alias("distance"))
+    cells = cells.filter("id != pivot").join(distance, ["pivot", "id"], "left")
 
     radius, taken = 1 - similarity_percent / 100 + 1e-9, 4
     groups = connected_components(links)
@@ -155,6 +158,13 @@ def near_duplicate_groups(
     )
 
 
+def _apart(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of a region's first pivot with its documents that are not yet in the pivot's component."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+    pairs = cells.filter("id != pivot").select("pivot", "id").distinct().join(of("id"), "id", "left").join(of("pivot"), "pivot", "left")
+    return pairs.filter(F.coalesce("id_group", "id") != F.coalesce("pivot_group", "pivot")).select("pivot", "id")
+
+
 def _undecided(cells: DataFrame, groups: DataFrame, largest_first: bool) -> DataFrame:
     """Regions that still hold several components; turn numbers their documents by the size of their component.
 
@@ -179,7 +189,8 @@ def _undecided(cells: DataFrame, groups: DataFrame, largest_first: bool) -> Data
 def _pairs_with_pivots(cells: DataFrame, taken: int, radius: float, percent: int) -> DataFrame:
     """Pairs of a region's next pivots with its later documents of other components.
 
-    Left out are pairs outside the triangle window, and those whose set sizes
+    Left out are pairs outside the triangle window, where both distances to the
+    region's first pivot were measured, and those whose set sizes
     alone rule out the similarity.
     """
     chosen = cells.filter(F.col("turn") <= taken).select(
@@ -193,7 +204,7 @@ def _pairs_with_pivots(cells: DataFrame, taken: int, radius: float, percent: int
     return (
         cells.join(chosen, "region")
         .filter("turn > other_turn AND `group` != other_group")
-        .filter(F.abs(F.col("distance") - F.col("other_distance")) <= radius)
+        .filter(F.coalesce(F.abs(F.col("distance") - F.col("other_distance")) <= radius, F.lit(True)))
         .filter(F.least("n_shingles", "other_shingles") * 100 >= F.greatest("n_shingles", "other_shingles") * percent)
         .select(F.least("id", "other").alias("pivot"), F.greatest("id", "other").alias("id"))
         .distinct()
