@@ -12,7 +12,9 @@ doubled across restarts.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, REQUIRED_COLUMNS, CleaningR
 from ..operators import cleaning, metrics, revisions
 from ..sources.feeds import MissingColumnsError, missing_required
 from ..sources.tables import TableStore
+from . import progress
 from .versioned import VersionedTable
 
 
@@ -272,18 +275,20 @@ def late_quarantine_stream(
     progress_quantile: float = 0.99,
     cols: TripColumns = DEFAULT_COLUMNS,
     files_per_batch: int = 1,
+    recent_rows: int = 1000,
 ) -> tuple[DataFrame, DataFrame]:
     """Route rows whose pickup is more than the allowed delay behind the
     stream's event-time progress into a quarantine table.
 
-    Progress is the largest, over earlier batches, of each batch's
-    progress_quantile pickup time (a quantile rather than the maximum, so a
-    single clock error years ahead does not mark every later row late). Rows
-    of a batch are judged against the progress before that batch; rows
-    without a pickup cannot be placed and are accepted. The progress after
-    each batch is recorded under the batch id, so a replayed batch is judged
-    exactly as before. Returns (accepted, quarantined), each with the raw
-    columns plus batch_id.
+    Rows arrive in the order of the files and, within a file, of its rows.
+    Progress before a row is the largest progress_quantile pickup time that any
+    recent_rows rows in succession have had so far (a quantile rather than the
+    maximum, so a single clock error years ahead does not mark every later row
+    late). Rows without a pickup cannot be placed and are accepted. The progress
+    after each batch and its last pickups are recorded under the batch id, so a
+    replayed batch is judged exactly as before, and a row is judged alike however
+    the files fall into batches. Returns (accepted, quarantined), each with the
+    raw columns plus batch_id.
     """
     root = store.settings.path("stream_late")
     delay = int(allowed_delay_hours * 3600)
@@ -292,18 +297,30 @@ def late_quarantine_stream(
         value = store.marker(f"stream_late_progress_{batch_id}")
         return int(value) if value else None
 
+    def last_pickups(batch_id: int) -> list[list[int]]:
+        return json.loads(store.marker(f"stream_late_recent_{batch_id}") or "[]")
+
     def route(batch: DataFrame, batch_id: int) -> None:
-        before = progress_after(batch_id - 1) if batch_id > 0 else None
-        seconds = F.unix_timestamp(F.col(cols.pickup))
-        late = F.lit(False) if before is None else F.coalesce(seconds < F.lit(before - delay), F.lit(False))
-        tagged = batch.withColumn("_late", late)
-        for part, keep in (("accepted", ~F.col("_late")), ("quarantine", F.col("_late"))):
-            tagged.filter(keep).drop("_late").write.mode("overwrite").parquet(f"{root}/{part}/batch_id={batch_id}")
-        here = batch.agg(F.percentile_approx(seconds, progress_quantile, 10000)).first()[0]
-        known = [v for v in (before, here) if v is not None]
+        before = progress_after(batch_id - 1)
+        session = batch.sparkSession
+        files = batch.groupBy("_arrival.file_modification_time", "_arrival.file_path").count().orderBy("file_modification_time", "file_path").collect()
+        starts = list(accumulate((f["count"] for f in files), initial=0))
+        offsets = session.createDataFrame([(f["file_path"], n) for f, n in zip(files, starts)], "_file string, _start long")
+        placed = batch.join(F.broadcast(offsets), F.col("_arrival.file_path") == F.col("_file"))
+        placed = placed.withColumn("_at", F.col("_start") + F.col("_arrival.row_index"))
+        times = placed.select(F.col("_at").alias("at"), F.unix_timestamp(F.col(cols.pickup)).alias("seconds")).filter("seconds IS NOT NULL")
+        times = times.union(session.createDataFrame(last_pickups(batch_id - 1), "at long, seconds long"))
+        rows = progress.section_progress(times, progress_quantile, recent_rows).persist()
+        late = progress.late_places(rows, before, delay).withColumnRenamed("at", "_at")
+        for part, how in (("accepted", "left_anti"), ("quarantine", "left_semi")):
+            placed.join(late, "_at", how).select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{root}/{part}/batch_id={batch_id}")
+        known = [v for v in (before, rows.agg(F.max("peak")).first()[0]) if v is not None]
+        recent = times.filter(F.col("at") >= starts[-1] - recent_rows).select(F.col("at") - starts[-1], "seconds").collect()
+        rows.unpersist()
+        store.set_marker(f"stream_late_recent_{batch_id}", json.dumps([list(r) for r in recent]))
         store.set_marker(f"stream_late_progress_{batch_id}", str(max(known)) if known else "")
 
-    stream = trip_stream(spark, folder, schema, files_per_batch)
+    stream = trip_stream(spark, folder, schema, files_per_batch).select("*", F.col("_metadata").alias("_arrival"))
     run_until_caught_up(stream.writeStream.foreachBatch(route), store.settings.checkpoint("late_quarantine"))
     out_schema = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
 

@@ -79,3 +79,22 @@ def test_revision_stream_is_order_free(spark, trips, data_root, scratch_dir):
     store = TableStore(spark, TableSettings(root=scratch_dir, namespace="rv"))
     out = streams.revision_upsert_stream(spark, folder, revs.schema, base, store)
     assert same_rows(out.collect(), expected)
+
+
+def test_late_rows_are_found_within_a_file_and_across_files(spark, trips, scratch_dir):
+    # Made-up pickups, in hours: two late rows, one clock error ahead, one row without a pickup.
+    hours = [0, 1, 2, 40, 41, 3, 42, 99999, None, 43, 90, 91, 44, 92]
+    start = F.lit("2025-01-01 00:00:00").cast("timestamp")
+    pickup = start + F.make_dt_interval(hours=F.col("h"))
+    kind = trips.schema["tpep_pickup_datetime"].dataType
+    filled = {f.name: F.lit(None).cast(f.dataType) for f in trips.schema if f.name != "tpep_pickup_datetime"}
+    for name, cuts in (("one", [0, 14]), ("three", [0, 5, 9, 14])):
+        folder = os.path.join(scratch_dir, f"late_{name}")
+        for low, high in zip(cuts, cuts[1:]):
+            piece = spark.createDataFrame([(h,) for h in hours[low:high]], "h int").coalesce(1)
+            piece.select(pickup.cast(kind).alias("tpep_pickup_datetime")).withColumns(filled).select(*trips.columns).write.mode("append").parquet(folder)
+        store = TableStore(spark, TableSettings(root=scratch_dir, namespace=f"late_{name}"))
+        accepted, late = streams.late_quarantine_stream(spark, folder, trips.schema, store)
+        found = late.select(((F.unix_timestamp("tpep_pickup_datetime") - F.unix_timestamp(start)) / 3600).cast("int")).collect()
+        assert sorted(r[0] for r in found) == [3, 44]
+        assert accepted.count() == len(hours) - 2 and accepted.columns == [*trips.columns, "batch_id"]
