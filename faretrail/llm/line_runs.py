@@ -2,9 +2,10 @@
 
 Every document is a sequence of line hashes. Prefix doubling ranks the
 sequences that start at each line: runs of 1, 2, 4, ... lines get a name each,
-and only places whose run occurs again go on to the next length, until none
-does. Places with equal names are neighbours in suffix order; the runs that have
-an earlier copy are merged into maximal repeated passages and deleted.
+and only places whose run occurs again go on to the next length, until no
+longer run is needed. Two overlapping runs name the lengths in between. The runs
+that have an earlier copy and enough characters are merged into maximal repeated
+passages and deleted.
 """
 
 from __future__ import annotations
@@ -21,19 +22,53 @@ def _repeated(runs: DataFrame) -> DataFrame:
     return runs.join(groups.drop("last"), ["name", "check"]).withColumn("later", place != F.col("first")).drop("first")
 
 
+def _shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
+    """key, at, n: the shortest runs of min_chars characters that start or end at each line, without gaps in at.
+
+    Together they cover every line of any longer run, and equal runs have equal
+    shortest runs.
+    """
+    part = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))
+    whole = Window.partitionBy("key", "part")
+    sums = lines.select("key", "at", "chars", part.alias("part")).withColumn("upto", F.sum("chars").over(whole.orderBy("at")))
+    start, end, upto, before = F.col("at"), F.col("at") + 1, F.col("upto"), F.col("upto") - F.col("chars")
+    none = F.lit(None).cast("int")
+
+    def edges(known: tuple, asked: tuple) -> DataFrame:
+        both = F.array(*(F.struct(size.alias("size"), at.alias("at"), to.alias("end")) for size, at, to in (known, asked)))
+        return sums.select("key", "part", F.inline(both))
+
+    forward = edges((upto, none, end), (before + min_chars, start, none))
+    nearest = F.min("end").over(whole.orderBy(F.desc("size"), F.isnull("end")).rowsBetween(Window.unboundedPreceding, 0))
+    backward = edges((before, start, none), (upto - min_chars, none, end))
+    latest = F.max("at").over(whole.orderBy("size", F.isnull("at")).rowsBetween(Window.unboundedPreceding, 0))
+    runs = forward.select("key", "at", nearest.alias("end")).union(backward.select("key", latest.alias("at"), "end"))
+    return runs.select("key", "at", (F.col("end") - F.col("at")).alias("n")).filter("n > 0").distinct()
+
+
 def repeated_passages(lines: DataFrame, min_chars: int) -> DataFrame:
     """key, start, end: maximal stretches of lines (end excluded) covered by runs that have an earlier copy.
 
-    lines holds id, key (of the document), at, name, check and chars. A run
-    counts if it has min_chars characters or more.
+    lines holds id, key (of the document), at, name, check and chars. A run of
+    any number of lines counts if it has min_chars characters or more.
     """
     checkpoint_dir(lines.sparkSession)
     runs = _repeated(lines).dropDuplicates(["key", "at"]).checkpoint()
+    shortest = _shortest_runs(runs, min_chars).checkpoint()
+    longest = shortest.agg(F.max("n")).first()[0] or 0
     length, found = 1, None
-    while not runs.isEmpty():
+    while length <= longest and not runs.isEmpty():
         ends = runs.filter(F.col("later") & (F.col("chars") >= min_chars)).select("key", "at", (F.col("at") + length).alias("end"))
         found = ends if found is None else found.union(ends)
-        following = runs.select("key", (F.col("at") - length).alias("at"), *(F.col(c).alias(f"_{c}") for c in ("name", "check", "chars")))
+        names = [F.col(c).alias(f"_{c}") for c in ("name", "check", "chars")]
+        between = shortest.filter((F.col("n") > length) & (F.col("n") < 2 * length))
+        if length > 1:
+            # Two overlapping runs of this length tell a run of up to twice the length.
+            last = runs.select("key", F.col("at").alias("_at"), *names)
+            spanned = between.withColumn("_at", F.col("at") + F.col("n") - length).join(runs, ["key", "at"]).join(last, ["key", "_at"])
+            named = spanned.select("id", "key", "at", "n", *(F.xxhash64("n", c, f"_{c}").alias(c) for c in ("name", "check")))
+            found = found.union(_repeated(named).filter("later").select("key", "at", F.col("at") + F.col("n")))
+        following = runs.select("key", (F.col("at") - length).alias("at"), *names)
         doubled = runs.join(following, ["key", "at"]).select(
             "id",
             "key",
@@ -42,7 +77,9 @@ def repeated_passages(lines: DataFrame, min_chars: int) -> DataFrame:
             F.xxhash64("check", "_check").alias("check"),
             (F.col("chars") + F.col("_chars")).alias("chars"),
         )
-        runs, length = _repeated(doubled).checkpoint(), length * 2
+        length *= 2
+        if length <= longest:
+            runs = _repeated(doubled).checkpoint()
     if found is None:
         return lines.select("key", F.col("at").alias("start"), F.col("at").alias("end")).limit(0)
     order = Window.partitionBy("key").orderBy("at")
@@ -60,7 +97,7 @@ def repeated_passages(lines: DataFrame, min_chars: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 50) -> DataFrame:
     """Delete every line covered by later copies of a run of lines with min_chars characters or more.
 
-    Runs of 1, 2, 4, ... lines are compared, blank lines included. The first
+    Runs of any number of lines are compared, blank lines included. The first
     copy is the one in the smallest id, and there in the earliest line; it
     stays. Returns the columns of docs with the text shortened, and n_lines and
     n_removed in place of any columns of these names. A null text stays null and

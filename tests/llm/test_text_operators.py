@@ -83,6 +83,25 @@ def test_repeated_lines_go_except_for_the_first_copy(spark):
     assert sorted(r["n_removed"] for r in remove_repeated_lines(twice).collect()) == [0, 0, 2]
 
 
+def test_repeated_runs_of_short_lines_equal_brute_force(spark):
+    pick = random.Random(7)
+    menu, verse = [f"dish {i} with rice {i}..."[:20] for i in range(3)], [f"verse line {i}" for i in range(7)]
+    rows = [(i, "\n".join([f"own {i}", *menu, f"end {i}", *verse, "", f"{i}"])) for i in range(3)]
+    rows += [(i, "\n".join(pick.choice(["", "", "a" * 9, "b" * 17, "c" * 30, "d" * 55]) for _ in range(pick.choice([5, 30])))) for i in range(10, 24)]
+    seen, want = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            runs = [tuple(lines[start:end]) for end in range(start + 1, len(lines) + 1)]
+            for run in runs:
+                if run in seen and sum(map(len, run)) >= 50:
+                    gone.update(range(start, start + len(run)))
+            seen.update(runs)
+        want[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
+    assert want[1] == ("own 1\nend 1\n1", 11)
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeated_lines(frame(spark, rows)).collect()} == want
+
+
 def test_fingerprints_tell_equal_texts_and_edits(spark, texts):
     rows = {r["doc_id"]: r for r in fingerprint_edits(frame(spark, texts)).collect()}
     order = sorted(texts)
