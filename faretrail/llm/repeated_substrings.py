@@ -6,9 +6,8 @@ or a later position is then long enough. The suffixes are not sorted in one
 place. Each start is dealt out by a content-defined anchor inside its string, so
 that equal strings meet: neighbouring starts with one anchor form a block, keyed
 by the bytes that all its strings share. Blocks that occur twice as a whole need
-no text; only where blocks share a key and differ are their texts brought
-together, and their suffixes ordered by fingerprints of the first min_length
-bytes.
+no text; only where blocks share a key and differ are the fingerprints of all
+their strings counted.
 """
 
 from __future__ import annotations
@@ -97,59 +96,42 @@ def _blocks(min_length: int):
     return run
 
 
-def _order_suffixes(min_length: int):
-    """Find the starts in texts of unequal blocks whose strings occur at another start.
-
-    Rows come sorted by core, and equal strings have equal cores, so a buffer
-    that ends with a complete core holds every copy.
-    """
-
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        data = np.frombuffer(b"".join(rows["text"].to_pylist()), dtype=np.uint8)
-        n = rows["n"].to_numpy()
-        begin = np.concatenate(([0], np.cumsum(n + min_length - 1)[:-1])).astype(np.int64)
-        block = np.repeat(np.arange(len(n)), n)
-        offset = np.arange(len(block)) - np.repeat(np.cumsum(n) - n, n)
-        start = begin[block] + offset
-        prints = _span(_prefix(data), start, start + min_length)
-        order = np.argsort(prints, kind="stable")
-        agrees = prints[order[1:]] == prints[order[:-1]]
-        repeated = np.zeros(len(start), dtype=bool)
-        repeated[order[1:]] |= agrees
-        repeated[order[:-1]] |= agrees
-        edge = np.diff(repeated.astype(np.int8), prepend=0)
-        first = np.flatnonzero(repeated & ((edge == 1) | (offset == 0)))
-        last = np.flatnonzero(repeated & np.append((np.diff(repeated.astype(np.int8)) == -1) | (offset[1:] == 0), True))
-        of = pa.array(block[first])
-        return pa.RecordBatch.from_arrays(
-            [
-                rows["core"].take(of).combine_chunks(),
-                rows["full"].take(of).combine_chunks(),
-                pa.array(offset[first].astype(np.int32)),
-                pa.array(offset[last].astype(np.int32)),
-            ],
-            names=["core", "full", "low", "high"],
-        )
+def _start_prints(min_length: int):
+    """A fingerprint of the min_length bytes at each start of each block; holds a few blocks at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
         for batch in batches:
-            core = batch.column("core").to_numpy(zero_copy_only=False)
-            if not len(core):
-                continue
-            cut = int(np.searchsorted(core, core[-1]))
-            if cut or (rest and rest[-1].column("core")[-1].as_py() != core[-1]):
-                ready = [*rest, batch.slice(0, cut)]
-                rest = []
-                yield compare(pa.Table.from_batches(ready))
-            rest.append(batch.slice(cut))
-        if rest:
-            yield compare(pa.Table.from_batches(rest))
+            for low in range(0, batch.num_rows, 2000):
+                rows = batch.slice(low, 2000)
+                data = np.frombuffer(b"".join(rows.column("text").to_pylist()), dtype=np.uint8)
+                n = rows.column("n").to_numpy()
+                begin = np.concatenate(([0], np.cumsum(n + min_length - 1)[:-1])).astype(np.int64)
+                block = np.repeat(np.arange(len(n)), n)
+                offset = np.arange(len(block)) - np.repeat(np.cumsum(n) - n, n)
+                start = begin[block] + offset
+                prints = _span(_prefix(data), start, start + min_length)
+                of = pa.array(block)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("core").take(of), rows.column("full").take(of), pa.array(offset.astype(np.int32)), pa.array(prints.view(np.int64))],
+                    names=["core", "full", "at", "print"],
+                )
 
     return run
 
 
+def _repeated_ranges(starts: DataFrame) -> DataFrame:
+    """core, full, low, high: the unbroken ranges of starts in each block whose strings occur at another start.
+
+    Equal strings have equal cores. They are counted before they are dealt out, so
+    no task has to hold the blocks of one core.
+    """
+    repeated = starts.groupBy("core", "print").count().filter("count > 1").drop("count")
+    blocks = starts.join(repeated, ["core", "print"]).groupBy("core", "full").agg(F.sort_array(F.collect_list("at")).alias("ats"))
+    lows = F.filter("ats", lambda at, i: (i == 0) | (F.get("ats", i - 1) != at - 1))
+    highs = F.filter("ats", lambda at, i: F.coalesce(F.get("ats", i + 1) != at + 1, F.lit(True)))
+    return blocks.select("core", "full", F.inline(F.arrays_zip(lows.alias("low"), highs.alias("high"))).alias("low", "high"))
+
+
 def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -197,11 +179,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     differing = found.filter("NOT alike").groupBy("core", "full").agg(F.min(F.struct("key", "start", "n")).alias("at"), F.count(F.lit(1)).alias("copies"))
     pieces = differing.select("core", "full", "at.*").join(texts.select("key", "text").dropDuplicates(["key"]), "key")
     pieces = pieces.select("core", "full", "n", F.expr(f"substring(text, start + 1, n + {min_length - 1})").alias("text"))
-    partly = (
-        pieces.repartition("core")
-        .sortWithinPartitions("core")
-        .mapInArrow(_order_suffixes(min_length), "core long, full long, low int, high int")
-    )
+    partly = _repeated_ranges(pieces.mapInArrow(_start_prints(min_length), "core long, full long, at int, print long"))
     ranges = partly.union(differing.filter("copies > 1").select("core", "full", F.lit(0).alias("low"), (F.col("at.n") - 1).alias("high")))
     spans = (
         found.filter("NOT alike")

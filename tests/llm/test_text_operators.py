@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from faretrail.llm.byte_pair import SPLIT, BytePairEncoder, encode_documents, read_ranks
@@ -14,7 +15,7 @@ from faretrail.llm.licenses import scan_licenses
 from faretrail.llm.line_runs import remove_repeated_lines
 from faretrail.llm.merkle import fingerprint_edits
 from faretrail.llm.mixing import mix_sources, mixed_documents
-from faretrail.llm.repeated_substrings import remove_repeated_strings
+from faretrail.llm.repeated_substrings import _start_prints, remove_repeated_strings
 from faretrail.llm.unigram_counts import PieceCounter, count_tokens
 
 SCHEMA = "doc_id long, text string, source string, key string, size long"
@@ -74,6 +75,18 @@ def test_repeated_strings_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == want
 
 
+def test_blocks_around_a_shared_passage_are_not_held_together():
+    texts = [bytes([65 + i]) * 50 + b"shared " * 60 for i in range(3)]
+    batches = [pa.RecordBatch.from_pydict({"core": [1], "full": [i], "n": pa.array([71], pa.int32()), "text": [t]}) for i, t in enumerate(texts)]
+    taken = []
+    results = _start_prints(400)(taken.append(b) or b for b in batches)
+    first = next(results)
+    assert len(taken) == 1 and first.num_rows == 71
+    second = next(results)
+    same = [a == b for a, b in zip(first["print"].to_pylist(), second["print"].to_pylist())]
+    assert same == [False] * 50 + [True] * 21
+
+
 def test_repeated_lines_go_except_for_the_first_copy(spark):
     long, other = "a passage that is long enough to count as one by itself", "another line that is long enough to count by itself"
     rows = [(1, f"{long}\nshort\nown"), (2, f"new\n{long}\nshort"), (3, f"{other}\n{other}"), (4, None), (5, ""), (6, "short\nown")]
