@@ -24,9 +24,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated passages from the texts."""
+    """Delete later copies of repeated passages from the texts, and documents of which nothing else is left."""
     shortened = line_runs.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return shortened.select(*DOCUMENT_COLUMNS)
+    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
+    return shortened.filter(~emptied).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from faretrail.llm.byte_pair import SPLIT, BytePairEncoder, encode_documents, read_ranks
 from faretrail.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 from faretrail.llm.licenses import scan_licenses
@@ -115,6 +116,14 @@ def test_repeated_runs_of_short_lines_equal_brute_force(spark):
     assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeated_lines(frame(spark, rows)).collect()} == want
 
 
+def test_documents_left_without_text_are_dropped(spark):
+    text = "a passage that is long enough to count as one by itself\nshort"
+    rows = [(1, text), (2, text), (3, f"{text}\n"), (4, f"{text}\nown"), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark, docs, "").collect()}
+    assert kept == {1: text, 4: "own", 5: "", 6: None}
+
+
 def test_fingerprints_tell_equal_texts_and_edits(spark, texts):
     rows = {r["doc_id"]: r for r in fingerprint_edits(frame(spark, texts)).collect()}
     order = sorted(texts)
