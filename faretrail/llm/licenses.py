@@ -58,7 +58,7 @@ NOTICES = (
     ("bsd-2-clause", "(?:2|two) clause bsd(?: licen[cs]e)?", "bsd"),
     ("bsd-3-clause", "(?:(?:3|three) clause|new|modified|revised) bsd(?: licen[cs]e)?", "bsd"),
     ("bsd-2-clause", "redistribution and use in source and binary forms", "redistribution"),
-    ("bsd-3-clause", "neither the name of .{1,80} may be used to endorse or promote products", "endorse"),
+    ("bsd-3-clause", "neither the name of .{1,500}? may be used to endorse or promote products", "endorse"),
     ("proprietary", "may not be (?:copied|reproduced) or redistributed", "redistributed"),
     ("proprietary", "unauthori[sz]ed (?:copying|reproduction|distribution)", "copying"),
     ("copyright", "copyright (?:c )?(?:19|20)[0-9]{2}", "copyright"),

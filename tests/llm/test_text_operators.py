@@ -157,6 +157,13 @@ def test_licence_phrases_and_labels(spark):
     assert got[4][1] == 1 and got[5][1] == 0
 
 
+def test_endorsement_clause_with_a_long_holder_name(spark):
+    holder = "the University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy nor the names of its contributors"
+    clause = f"Neither the name of {holder} may be used to endorse or promote products derived from this software."
+    got = scan_licenses(frame(spark, [(1, clause), (2, f"{clause} {clause}")])).collect()
+    assert [r["labels"] for r in got] == ["bsd-3-clause"] * 2
+
+
 def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, texts):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
