@@ -136,7 +136,7 @@ def revealing_terms(mentions: DataFrame, texts: DataFrame, threshold: float, sup
     pairs = beside.groupBy("entity", "term").agg(F.countDistinct("place").alias("places"), F.countDistinct(F.struct("id")).alias("with_both"))
     pairs = pairs.filter(F.col("places") >= support).checkpoint()
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    carriers = lookup_join(words, pairs.select("term").distinct(), "term", "inner").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    carriers = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     information = F.log(n / F.col("with_entity"))
     shared = F.log(F.col("with_both") * n / (F.col("with_entity") * F.greatest("with_term", "with_both")))
     return (
@@ -200,7 +200,7 @@ def remove_private_data(
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     mentions = texts.mapInArrow(_mentions, f"id {kind}, entity binary, terms array<string>").checkpoint()
-    revealing = revealing_terms(mentions, texts, generalise_at, support)
+    revealing = revealing_terms(mentions, texts, generalise_at, support).checkpoint()
     of_document = (
         lookup_join(mentions.select("id", "entity").distinct(), revealing, "entity", "inner")
         .groupBy("id", "term")
