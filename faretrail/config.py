@@ -166,6 +166,7 @@ DEFAULT_RULES = CleaningRules()
 
 # Default names of the stored tables.
 DEFAULT_TABLE_NAMES = {
+    "feed": "trip_records",
     "bronze": "trips_bronze",
     "silver": "trips_silver",
     "rejected": "trips_rejected",
@@ -177,6 +178,8 @@ DEFAULT_TABLE_NAMES = {
     "time_of_day_metrics": "gold_time_of_day",
     "vendor_metrics": "gold_vendor_metrics",
     "summary_metrics": "gold_summary",
+    "daily_summaries": "trips_daily_summaries",
+    "public_trips": "trips_public",
 }
 
 
@@ -251,7 +254,7 @@ def warehouse_dir(spark) -> str:
 def settings_for(spark, source_dir: str | None = None) -> TableSettings:
     """Table settings from the session.
 
-    faretrail.warehouse and faretrail.namespace override the defaults. The
+    faretrail.warehouse, faretrail.namespace and faretrail.format override the defaults. The
     default namespace carries a short digest of the source folder, so tables
     and stream checkpoints built from different inputs never mix.
     """
@@ -264,4 +267,4 @@ def settings_for(spark, source_dir: str | None = None) -> TableSettings:
             digest = hashlib.sha1((os.path.abspath(source_dir) if local else source_dir).encode()).hexdigest()[:10]
             namespace = f"taxi_{digest}"
     stream_root = _conf(spark, "faretrail.checkpoints")
-    return TableSettings(root=root, namespace=namespace, checkpoint_root=stream_root)
+    return TableSettings(root=root, namespace=namespace, fmt=_conf(spark, "faretrail.format") or "parquet", checkpoint_root=stream_root)

@@ -275,3 +275,27 @@ def fare_component_daily(silver: DataFrame, cols: TripColumns = DEFAULT_COLUMNS)
         .agg(_trips(), *[exact_sum(c).alias(f"sum_{c}") for c in parts], exact_sum(cols.total).alias("sum_total_amount"))
         .orderBy("pickup_date")
     )
+
+
+def refund_adjusted_revenue(raw: DataFrame, refund_vendor: int = 2, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Per vendor and pickup month (null its own group): charges, refunds, their sums and what is left.
+
+    Rows equal in every column were sent again and count once. A charge has a
+    total above 0; a refund is a row of the vendor that posts them, below 0.
+    """
+    total = F.col(cols.total)
+    known = total.isNotNull() & ~F.isnan(total)
+    charge, refund = known & (total > 0), known & (total < 0) & (F.col(cols.vendor) == refund_vendor)
+    rows = raw.distinct().filter(charge | refund)
+    amount = lambda kind, sign: F.round(F.coalesce(exact_sum(F.when(kind, total * sign)), F.lit(0.0)), 2)
+    month = F.substring(F.to_date(cols.pickup).cast("string"), 1, 7).alias("year_month")
+    return (
+        rows.groupBy(cols.vendor, month)
+        .agg(
+            F.count_if(charge).alias("charges"),
+            F.count_if(refund).alias("refunds"),
+            amount(charge, 1).alias("charged"),
+            amount(refund, -1).alias("refunded"),
+        )
+        .withColumn("net_revenue", F.round(F.col("charged") - F.col("refunded"), 2))
+    )

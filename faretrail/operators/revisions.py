@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, CleaningRules, TripColumns
+from ..functions.rows import rows_of
 from .cleaning import clean_survivors, silver_trips
 from .metrics import _revenue
 
@@ -189,3 +190,50 @@ def revision_impact(
         ra.alias("revenue_after"),
         F.round(ra - rb, 2).alias("revenue_change"),
     ).orderBy("pickup_date")
+
+
+def silver_changes(
+    raw: DataFrame,
+    revisions: DataFrame,
+    cols: TripColumns = DEFAULT_COLUMNS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """What the revisions change in silver: change_type (insert, update or delete) and the new silver row.
+
+    A delete carries the trip key only. Each revised trip's best raw row and
+    latest revision meet in one aggregation and go through silver's rules side
+    by side; trips without a revision are not looked at again.
+    """
+    key, trip_cols = list(cols.key), list(raw.columns)
+    body = [c for c in [*cols.survivor_order, *trip_cols] if c in trip_cols and c not in key]
+    row = F.struct(*dict.fromkeys(body))
+    latest = latest_trip_revisions(revisions, cols)
+    both = raw.select(*key, row.alias("_old")).unionByName(latest.select(*key, row.alias("_new")), allowMissingColumns=True)
+    pairs = both.groupBy(*key).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).filter("_new IS NOT NULL")
+    sides = rows_of(("_revised", "_row"), (F.lit(False), F.col("_old")), (F.lit(True), F.col("_new")))
+    rows = pairs.select(*key, sides).filter("_row IS NOT NULL")
+    rows = rows.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in trip_cols], "_revised")
+    silver = clean_survivors(rows, cols, rules)
+    others = [c for c in silver.columns if c not in key and c != "_revised"]
+    side = lambda revised: F.max(F.when(F.col("_revised") == revised, F.struct(*others)))
+    compared = silver.groupBy(*key).agg(side(False).alias("_old"), side(True).alias("_new")).filter(~F.col("_old").eqNullSafe(F.col("_new")))
+    change = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    out = [F.col(c) if c in key else F.col(f"_new.{c}").alias(c) for c in silver.columns if c != "_revised"]
+    return compared.select(change.alias("change_type"), *out)
+
+
+def consolidated_survivors(unified: DataFrame, revisions: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """One row per trip of all feeds: its latest revision if it has one, else the best row of any feed.
+
+    unified carries source_feed; of rows equal in the amounts and distance the
+    current feed's wins. source_feed of the result says where the row came
+    from, and _copies how many rows the trip had.
+    """
+    key, trip_cols = list(cols.key), [c for c in unified.columns if c != "source_feed"]
+    latest = latest_trip_revisions(revisions, cols).select(*trip_cols, F.lit("revision").alias("source_feed"))
+    order = [c for c in cols.survivor_order if c in trip_cols]
+    others = [c for c in trip_cols if c not in key and c not in order]
+    source = F.col("source_feed")
+    best = F.struct((source == "revision").alias("_revised"), *order, (source == "current").alias("_current"), *others, source)
+    grouped = unified.unionByName(latest).groupBy(*key).agg(F.max(best).alias("_s"), F.count(F.lit(1)).alias("_copies"))
+    return grouped.select(*[F.col(c) if c in key else F.col(f"_s.{c}").alias(c) for c in unified.columns], "_copies")

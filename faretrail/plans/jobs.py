@@ -9,11 +9,28 @@ settings (see config.settings_for) and return what they stored, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, REQUIRED_COLUMNS, checkpoint_dir, settings_for
-from ..operators import cleaning, graph, metrics, models, profiling, quantiles, reports, revisions, zones
+from ..operators import (
+    cleaning,
+    feed_quality,
+    graph,
+    history,
+    metrics,
+    models,
+    occupancy,
+    profiling,
+    quantiles,
+    release,
+    reports,
+    revisions,
+    sketches,
+    zones,
+)
 from ..sources import feeds
 from ..sources.tables import TableStore
 from . import layers
@@ -438,3 +455,65 @@ def fare_component_daily(spark, data_dir):
 
 def revision_impact(spark, data_dir):
     return revisions.revision_impact(trips(spark, data_dir), trip_revision_feed(spark, data_dir))
+
+
+# Named tables, trip versions and everything delivered.
+
+
+def catalog_rebuild(spark, data_dir, fmt="orc"):
+    """Rebuild all layers as catalog tables of the given format, in a namespace of their own."""
+    settings = settings_for(spark, data_dir)
+    settings = replace(settings, fmt=fmt, namespace=f"{settings.namespace}_{fmt}")
+    return layers.rebuild_catalog(spark, _path(data_dir, "trip_records"), settings)
+
+
+def trip_version_history(spark, data_dir):
+    return history.trip_version_history(trips(spark, data_dir), trip_revision_feed(spark, data_dir))
+
+
+def revision_reasons(spark, data_dir):
+    return history.revision_reasons(trips(spark, data_dir), trip_revision_feed(spark, data_dir))
+
+
+def silver_change_feed(spark, data_dir):
+    return revisions.silver_changes(trips(spark, data_dir), trip_revision_feed(spark, data_dir))
+
+
+def consolidated_silver(spark, data_dir):
+    feeds_ = trips(spark, data_dir), legacy_trips(spark, data_dir), trip_revision_feed(spark, data_dir)
+    return layers.consolidate_silver(store_for(spark, data_dir), *feeds_).table
+
+
+# Fleet, refunds, arrivals and drift.
+
+
+def trips_under_way(spark, data_dir):
+    return occupancy.trips_under_way(_once(core_silver(spark, data_dir)))
+
+
+def shared_ride_potential(spark, data_dir):
+    return occupancy.shared_ride_potential(core_silver(spark, data_dir))
+
+
+def refund_adjusted_revenue(spark, data_dir):
+    return metrics.refund_adjusted_revenue(trips(spark, data_dir))
+
+
+def daily_completeness(spark, data_dir):
+    return feed_quality.daily_completeness(feeds.scan_parquet(spark, _path(data_dir, "trip_arrivals")))
+
+
+def monthly_feed_drift(spark, data_dir):
+    return feed_quality.monthly_feed_drift(trips(spark, data_dir))
+
+
+def period_estimates(spark, data_dir):
+    """Store one summary per pickup date, then answer from these."""
+    summaries = sketches.daily_summaries(core_silver(spark, data_dir))
+    return sketches.period_estimates(store_for(spark, data_dir).replace(summaries, "daily_summaries"))
+
+
+def public_trip_release(spark, data_dir):
+    """Store the released trips as a table of their own and return it."""
+    released = release.public_trip_release(_once(core_silver(spark, data_dir)), lookup(spark, data_dir, "taxi_zones"))
+    return store_for(spark, data_dir).replace(released, "public_trips")

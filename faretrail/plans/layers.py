@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, CleaningRules, TableSettings, TripColumns
 from ..operators import cleaning, metrics, profiling, revisions
-from ..sources.feeds import read_trip_feed, require_columns
+from ..sources.feeds import read_trip_feed, require_columns, unified_trip_feed
 from ..sources.tables import TableStore
 
 log = logging.getLogger("faretrail")
@@ -160,8 +161,7 @@ def refresh_silver_frame(
             "applied_revisions": _no_applied_revisions(bronze, cols),
         }
     )
-    for row in reports_["silver_funnel"].orderBy("step").collect():
-        log.info("silver %s: %s in, %s removed, %s out", row["stage"], row["rows_in"], row["rows_removed"], row["rows_out"])
+    _log_funnel(reports_["silver_funnel"])
     return LayerResult(silver, reports_)
 
 
@@ -279,6 +279,61 @@ def rebuild_medallion(
     return refresh_gold(store, cols, silver).reports["summary_metrics"]
 
 
+def rebuild_catalog(
+    spark: SparkSession,
+    source_path: str,
+    settings: TableSettings,
+    cols: TripColumns = DEFAULT_COLUMNS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The whole chain with every input read by its catalog name, in the format of the settings.
+
+    The raw files are named in the catalog first. Returns what was stored:
+    table_name, table_format, row_count and column_count.
+    """
+    store = TableStore(spark, settings)
+    store.register("feed", source_path, "parquet")
+    land_bronze_frame(store.table("feed"), store, cols, rules)
+    refresh_silver_frame(store.table("bronze"), store, cols, rules)
+    refresh_gold(store, cols, store.table("silver"))
+    stored = []
+    for role in ("bronze", "silver", *GOLD_TABLES):
+        table = store.table(role)
+        described = F.lit(role).alias("table_name"), F.lit(store.stored_format(role)).alias("table_format")
+        stored.append(
+            table.agg(F.count(F.lit(1)).alias("row_count")).select(*described, "row_count", F.lit(len(table.columns)).cast("long").alias("column_count"))
+        )
+    return reduce(DataFrame.union, stored)
+
+
+def consolidate_silver(
+    store: TableStore,
+    current: DataFrame,
+    legacy: DataFrame,
+    revision_feed: DataFrame,
+    cols: TripColumns = DEFAULT_COLUMNS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> LayerResult:
+    """Replace silver by the trips of both feeds and all revisions, each once, with the source of the row.
+
+    All feeds are checked for the required columns before anything is written.
+    """
+    require_columns(revision_feed, feed="revision feed")
+    survivors = revisions.consolidated_survivors(unified_trip_feed(current, legacy), revision_feed, cols)
+    staged = store.replace(staged_survivors(survivors, cols, rules), "silver_staging")
+    trips = trip_columns_of(staged)
+    silver = cleaning.add_trip_features(staged.filter("_stage IS NULL").select(*trips), cols)
+    silver = store.replace(silver.select(*[c for c in silver.columns if c != "source_feed"], "source_feed"), "silver")
+    funnel = store.replace(funnel_from_staged(staged), "silver_funnel")
+    _log_funnel(funnel)
+    return LayerResult(silver, {"silver_funnel": funnel})
+
+
+def _log_funnel(funnel: DataFrame) -> None:
+    for row in funnel.orderBy("step").collect():
+        log.info("silver %s: %s in, %s removed, %s out", row["stage"], row["rows_in"], row["rows_removed"], row["rows_out"])
+
+
 def _no_applied_revisions(trips: DataFrame, cols: TripColumns) -> DataFrame:
     return trips.select(
         *cols.key,

@@ -37,13 +37,14 @@ class TableStore:
     def _qualified(self, role: str) -> str:
         return f"{_quote(self.settings.namespace)}.{_quote(self.settings.name(role))}"
 
-    def _register(self, role: str, location: str) -> None:
+    def register(self, role: str, location: str, fmt: str | None = None) -> None:
+        """Name the files at location in the catalog, in place of any table of that name."""
         spark = self.spark
         escaped = location.replace("'", "\\'")
         with _CATALOG:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.settings.namespace)}")
-            spark.sql(f"DROP TABLE IF EXISTS {self._qualified(role)}")
-            spark.sql(f"CREATE TABLE {self._qualified(role)} USING {self.settings.fmt} LOCATION '{escaped}'")
+            self.drop([role])
+            spark.sql(f"CREATE TABLE {self._qualified(role)} USING {fmt or self.settings.fmt} LOCATION '{escaped}'")
 
     def replace(self, df: DataFrame, role: str) -> DataFrame:
         """Write df as the whole table (rows and schema), then return exactly these files read back.
@@ -55,7 +56,7 @@ class TableStore:
         df.write.format(self.settings.fmt).save(location)
         path, fs = self._fs_path(f"{self._versions_path(role)}/{version}")
         fs.create(path).close()
-        self._register(role, location)
+        self.register(role, location)
         return self.spark.read.format(self.settings.fmt).load(location)
 
     def replace_many(self, frames: dict, parallel: int = 4) -> dict:
@@ -110,6 +111,14 @@ class TableStore:
             raise FileNotFoundError(f"table {self.settings.qualified(role)} has not been written")
         return self.spark.read.format(self.settings.fmt).load(f"{self.settings.path(role)}/{version}")
 
+    def table(self, role: str) -> DataFrame:
+        """The table by its catalog name, whatever its format."""
+        return self.spark.table(self._qualified(role))
+
+    def stored_format(self, role: str) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(role)}")
+        return details.filter("col_name = 'Provider'").first()["data_type"].lower()
+
     def exists(self, role: str) -> bool:
         return self.current_version(role) is not None
 

@@ -9,7 +9,7 @@ from compare import same_rows
 from faretrail.operators.sql import available, reference_sql
 from faretrail.plans import jobs
 
-TABLES = ("trip_records", "legacy_trip_records", "trip_revisions", "taxi_zones", "rate_codes", "payment_types")
+TABLES = ("trip_records", "legacy_trip_records", "trip_revisions", "trip_arrivals", "taxi_zones", "rate_codes", "payment_types")
 
 
 @pytest.fixture(scope="module")
