@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_COLUMNS, TripColumns
+from ..config import DEFAULT_COLUMNS, TripColumns, checkpoint_dir
 from ..functions.measures import share
 from ..functions.rows import rows_of
 from .running import running_sums
@@ -30,8 +30,8 @@ def monthly_feed_drift(raw: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> D
 
     drift is the largest difference between the two months' shares of values up
     to x, over all x (the Kolmogorov-Smirnov distance); NaN counts as the
-    greatest value. Equal values are counted before anything is sorted, and a
-    task sorts only the values around one whole number.
+    greatest value. Equal values are counted first, in the only read of the feed,
+    and a task sorts only the values around one whole number.
     """
     names = [name for name, kind in raw.dtypes if kind == "double"]
     month = F.trunc(F.to_date(cols.pickup), "month")
@@ -44,9 +44,9 @@ def monthly_feed_drift(raw: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> D
     )
     none = F.lit(0).cast("long")
     sides = rows_of(("month", "now", "then"), (F.col("month"), F.col("n"), none), (F.add_months("month", 1), none, F.col("n")))
-    compared = (
-        counts.select("column_name", "value", sides).groupBy("column_name", "month", "value").agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
-    )
+    checkpoint_dir(raw.sparkSession)
+    compared = counts.select("column_name", "value", sides).groupBy("column_name", "month", "value")
+    compared = compared.agg(F.sum("now").alias("now"), F.sum("then").alias("then")).checkpoint()
     key = ["column_name", "month"]
 
     def total(side: str, null: bool = False):
