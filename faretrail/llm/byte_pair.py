@@ -13,6 +13,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ MAX_KEPT = 300_000
 CHUNK_CHARS = 1_000_000
 LONG = 48
 NONE = 1 << 40
+GONE = -1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,6 +53,7 @@ class BytePairEncoder:
                 left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
+        self.merges = pairs
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int64)
         self.ids: dict[str, str] = {}
@@ -91,20 +94,29 @@ class BytePairEncoder:
         return out
 
     def merge_long(self, word: bytes) -> list[int]:
-        """Ids of one long word. Equal pairs are merged together, from left to right."""
-        rank_of = self.ranks.get
-        parts = [word[i : i + 1] for i in range(len(word))]
-        while True:
-            pairs = [rank_of(a + b, NONE) for a, b in zip(parts, parts[1:])]
-            lowest = min(pairs, default=NONE)
-            if lowest == NONE:
-                return [self.ranks[part] for part in parts]
-            joined, i = [], 0
-            while i < len(parts):
-                take = 2 if i < len(pairs) and pairs[i] == lowest else 1
-                joined.append(b"".join(parts[i : i + take]))
-                i += take
-            parts = joined
+        """Ids of one long word. A heap holds the pairs that can be merged, and each part knows its neighbours."""
+        merged = self.merges.get
+        ids = self.byte_ids[np.frombuffer(word, dtype=np.uint8)].tolist()
+        n = len(ids)
+        before, behind = list(range(-1, n - 1)), list(range(1, n + 1))
+        pairs = [(merged(left << 32 | right), i) for i, (left, right) in enumerate(zip(ids, ids[1:]))]
+        heap = [pair for pair in pairs if pair[0] is not None]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            j = behind[i]
+            if j >= n or merged(ids[i] << 32 | ids[j]) != rank:
+                continue
+            ids[i], ids[j] = rank, GONE
+            behind[i] = j = behind[j]
+            if j < n:
+                before[j] = i
+                if (found := merged(rank << 32 | ids[j])) is not None:
+                    heappush(heap, (found, i))
+            h = before[i]
+            if h >= 0 and (found := merged(ids[h] << 32 | rank)) is not None:
+                heappush(heap, (found, h))
+        return [i for i in ids if i != GONE]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
