@@ -109,13 +109,14 @@ def _spaces(text: Column) -> Column:
 
 
 def _matches(words: Column, pattern: Column) -> Column:
-    """(start, n) in words of every match; words has one space before and after each word."""
+    """For every match the words between it and the one before, and its own words but one.
+
+    words has one space before and after each word.
+    """
     bounded = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
     found = F.regexp_extract_all(words, bounded, F.lit(0))
     between = F.transform(F.slice(F.split(words, bounded, -1), 1, F.size(found)), _spaces)
-    sizes = F.transform(found, _spaces)
-    start = lambda i: F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda a, b: a + b) + F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda a, b: a + b)
-    return F.transform(sizes, lambda n, i: F.struct((start(i) - 1).cast("long").alias("start"), (n + 1).alias("n")))
+    return F.arrays_zip(between.alias("gap"), F.transform(found, _spaces).alias("more"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[Rule] | None = None) -> DataFrame:
@@ -141,9 +142,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hits = (
         gated.select("key", "words", F.explode(held).alias("keyword"))
         .join(table, "keyword")
-        .select("key", "label", "priority", "certainty", "base", F.explode(_matches(F.col("words"), F.col("pattern"))).alias("at"))
-        .select("key", "label", "priority", "certainty", "base", "at.start", (F.col("at.start") + F.col("at.n")).alias("end"))
+        .select("key", "keyword", "pattern", "label", "priority", "certainty", "base", F.posexplode(_matches(F.col("words"), F.col("pattern"))).alias("turn", "at"))
+        .repartition("key")
     )
+    so_far = Window.partitionBy("key", "keyword", "pattern").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.sum(F.col("at.gap") + F.col("at.more")).over(so_far) - 1
+    hits = hits.select("key", "label", "priority", "certainty", "base", (last - F.col("at.more")).alias("start"), (last + 1).alias("end"))
     order = Window.partitionBy("key").orderBy("start", F.desc("end"), "priority", "label")
     covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     hits = hits.withColumn("keep", F.col("base") | F.coalesce(F.col("end") > covered, F.lit(True)))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from corpus_pipeline import drop_repeated_lines
 from faretrail.llm.byte_pair import SPLIT, BytePairEncoder, encode_documents, read_ranks
 from faretrail.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
-from faretrail.llm.licenses import scan_licenses
+from faretrail.llm.licenses import PHRASES, scan_licenses
 from faretrail.llm.line_runs import remove_repeated_lines
 from faretrail.llm.merkle import fingerprint_edits
 from faretrail.llm.mixing import mix_sources, mixed_documents
@@ -157,6 +158,25 @@ def test_licence_phrases_and_labels(spark):
     assert got[4][1] == 1 and got[5][1] == 0
 
 
+def test_licence_phrases_equal_brute_force(spark):
+    pick = random.Random(8)
+    parts = ["CC", "by", "cc by", "general public license", "All rights", "reserved", "all rights reserved", "É", "x", "GNU"]
+    rows = [(i, pick.choice([" ", "-", ", "]).join(pick.choice(parts) for _ in range(pick.choice([1, 5, 60])))) for i in range(80)]
+    rows.append((99, "all rights reserved. " * 50_000))
+    got = {r["doc_id"]: tuple(r)[1:6] for r in scan_licenses(frame(spark, rows)).collect()}
+    for i, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [
+            (at, label)
+            for phrase, label in PHRASES.items()
+            for at in range(len(words))
+            if words[at] == phrase.split()[0] and words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        starts = [at for at, _ in places]
+        assert got[i] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+    assert scan_licenses(frame(spark, rows).limit(0)).count() == 0
+
+
 def test_endorsement_clause_with_a_long_holder_name(spark):
     holder = "the University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy nor the names of its contributors"
     clause = f"Neither the name of {holder} may be used to endorse or promote products derived from this software."
@@ -172,7 +192,13 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, texts):
     rows = {r["doc_id"]: r for r in encode_documents(frame(spark, texts + odd), path).collect()}
     for i, text in texts + odd:
         assert rows[i]["token_ids"] == library.encode_ordinary(text or "") and rows[i]["decoded_text"] == (text or "")
-    assert BytePairEncoder(read_ranks(path)).merge_long(b"the" * 40) == library.encode_ordinary("the" * 40)
+    encoder, pick = BytePairEncoder(read_ranks(path)), random.Random(3)
+    for word in ["the" * 40, "a" * 999, *("".join(pick.choice("etaoinshrdluéß") for _ in range(400)) for _ in range(50))]:
+        assert encoder.merge_long(word.encode()) == library.encode_ordinary(word)
+    start = time.process_time()
+    huge = "".join(pick.choice("etaoinshrdlu") for _ in range(1_000_000))
+    assert b"".join(map(encoder.pieces.get, encoder.merge_long(huge.encode()))) == huge.encode()
+    assert time.process_time() - start < 60
 
 
 def test_unigram_counts_equal_an_exhaustive_search(spark):
