@@ -24,18 +24,16 @@ LAYOUT = ("log_chars", "line_chars", "word_chars", "upper", "digits", "symbols",
 
 @dataclass(frozen=True)
 class CoTraining:
-    """max_labelled and max_pool bound the labelled and unlabelled documents used for fitting (chosen by id hash).
+    """max_labelled bounds the labelled documents used for fitting (chosen by id hash); unlabelled ones all take part.
 
-    The content view knows at most max_words words: those whose counts in good
-    and poor documents are too uneven for chance, by a likelihood ratio
-    statistic of min_evidence or more.
+    The content view knows the words whose counts in good and poor documents
+    are too uneven for chance, by a likelihood ratio statistic of min_evidence
+    or more.
     """
 
     max_labelled: int = 12_000
-    max_pool: int = 8_000
     rounds: int = 2
     confident: float = 0.97
-    max_words: int = 4_000
     min_evidence: float = 20.0
     keep_from: float = 0.5
 
@@ -45,13 +43,16 @@ def _share(text: Column, outside: str) -> Column:
     return F.length(F.regexp_replace(text, outside, "")) / F.greatest(F.length(text), F.lit(1))
 
 
-def features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, tokens (the words) and page, the vector of the page view. Missing columns and nulls count as unknown."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def _given(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """id, text, lang and source of the documents. Missing columns and nulls count as unknown."""
     named = [F.coalesce(F.col(c).cast("string"), F.lit("unknown")) if c in docs.columns else F.lit("unknown") for c in ("lang", "source")]
-    base = docs.select(F.col(id_col).alias("id"), text.alias("text"), named[0].alias("lang"), named[1].alias("source"))
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), named[0].alias("lang"), named[1].alias("source"))
+
+
+def features(given: DataFrame) -> DataFrame:
+    """id, tokens (the words) and page, the vector of the page view."""
     chars = F.length("text")
-    base = base.select(
+    base = given.select(
         "id",
         "lang",
         "source",
@@ -81,10 +82,9 @@ def telling_words(labelled: DataFrame, settings: CoTraining) -> CountVectorizerM
         .agg(evidence.alias("evidence"))
         .filter("word != ''")
         .filter(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(settings.max_words)
+        .select("word")
     )
-    words = [r["word"] for r in found.collect()] or ["-"]
+    words = sorted(r["word"] for r in found.collect()) or ["-"]
     return CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="words").setBinary(True)
 
 
@@ -123,25 +123,21 @@ def quality_scores(
         .agg(F.min("good").alias("good"))
     )
     place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    n_known, n_docs = known.count(), docs.count()
-    known = known.filter(place < settings.max_labelled / max(1, n_known))
-    pool_ids = docs.select(F.col(id_col).alias("id")).dropna().distinct()
-    pool_ids = pool_ids.filter(place >= 1 - settings.max_pool / max(1, n_docs)).join(known, "id", "left_anti")
-    chosen = known.unionByName(pool_ids.withColumn("good", F.lit(None).cast("int")))
-    texts = docs.withColumnRenamed(id_col, "id").join(F.broadcast(chosen), "id").dropDuplicates(["id"])
-    picked = features(texts.drop("good"), "id", text_col).join(F.broadcast(chosen), "id").checkpoint()
-    picked = picked.withColumn("held", (F.pmod(F.xxhash64("id", F.lit("held")), F.lit(4)) == 0) & F.col("good").isNotNull())
-    labelled, held = picked.filter("good IS NOT NULL AND NOT held"), picked.filter("held")
-    counts = {(r["held"], r["good"]): r["count"] for r in picked.filter("good IS NOT NULL").groupBy("held", "good").count().collect()}
+    known = known.filter(place < settings.max_labelled / max(1, known.count()))
+    held = (F.pmod(F.xxhash64("id", F.lit("held")), F.lit(4)) == 0).alias("held")
+    known = known.select("id", "good", held).checkpoint()
+    given = _given(docs, id_col, text_col)
+    picked = features(given.join(F.broadcast(known.select("id")), "id")).dropDuplicates(["id"]).join(F.broadcast(known), "id").checkpoint()
+    counts = {(r["held"], r["good"]): r["count"] for r in picked.groupBy("held", "good").count().collect()}
     if len(counts) < 4:
         total = sum(counts.values())
         share = F.lit(sum(n for (_, good), n in counts.items() if good) / total if total else 1.0)
         return docs.select(id_col, share.alias("content_score"), share.alias("page_score"), share.alias("score"), (share >= settings.keep_from).alias("keep"))
 
-    vocabulary = telling_words(labelled, settings)
-    labelled, held, pool = (
-        vocabulary.transform(rows).drop("tokens").coalesce(4).checkpoint() for rows in (labelled, held, picked.filter("good IS NULL").drop("good"))
-    )
+    vocabulary = telling_words(picked.filter("NOT held"), settings)
+    labelled, held = (vocabulary.transform(rows).drop("tokens").coalesce(4).checkpoint() for rows in (picked.filter("NOT held"), picked.filter("held")))
+    every = vocabulary.transform(features(given)).drop("tokens").checkpoint()
+    pool = every.join(F.broadcast(known.select("id")), "id", "left_anti")
     words, page = _fit(labelled, "words", 0.0003), _fit(labelled, "page", 0.0005)
     for _ in range(settings.rounds):
         guessed = _scored(pool, words, page)
@@ -158,7 +154,6 @@ def quality_scores(
     for view in ("words", "page"):
         one = VectorAssembler(inputCols=[f"m_{view}"], outputCol=f"one_{view}")
         single[view] = one, _fit(one.transform(calibrated), f"one_{view}", 0.0001)
-    every = vocabulary.transform(features(docs, id_col, text_col)).drop("tokens")
     out = joint.transform(margins.transform(_scored(every, words, page)))
     for one, model in single.values():
         out = model.transform(one.transform(out))

@@ -18,17 +18,18 @@ def test_classifier_rejects_poor_documents_and_keeps_good_ones(spark):
         if toxic:
             text[pick.randrange(40)] = "vilest"  # stands for an insult; made up for the test
             poor.add(i)
-        docs.append((i, " ".join(text), "en", f"s{i % 3}", 0.5))
+        docs.append((i, " ".join(text), "en", f"s{i % 3}", 0.5, i % 7))
         if i < 450:
             labels.append((i, 1, int(toxic)))
-    docs.append((600, None, None, None, None))
-    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, score double")
+    docs.append((600, None, None, None, None, None))
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, score double, id int")
     scored = quality_scores(frame, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
     held = {r["doc_id"]: r["keep"] for r in scored if 450 <= r["doc_id"] < 600}
     right = sum(keep == (i not in poor) for i, keep in held.items())
     assert len(scored) == 601 and right >= 0.9 * len(held)
     nothing = quality_scores(frame, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert nothing.filter("NOT keep").count() == 0
+    assert quality_scores(frame.limit(0), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).count() == 0
 
 
 def test_vector_links_equal_all_pairs(spark):
