@@ -3,10 +3,11 @@
 The vectors are dealt into shards, and each shard gets a hierarchical graph:
 every layer links a vector with close ones, and each higher layer holds a
 sixteenth of the one below. Every vector is searched in every shard, from the
-top layer down, with a beam of the best candidates. Each task audits its beam
-against an exhaustive search for some of its queries and doubles it until the
-recall is right; a beam that is full of matches is doubled for its query. Matches
-are verified by their cosine in double precision and joined into components.
+top layer down, with a beam of the best candidates. Each task compares its beam
+with an exhaustive search for the matches of some of its queries and doubles it
+until the recall is right; a beam that is full of matches is doubled for its
+query. Matches are verified by their cosine in double precision and counted; a
+task passes on only as many links as connect its groups.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from .components import connected_components
 
 LINKS, SHRINK, SMALLEST = 24, 16, 64
 BEAM, STEP, BLOCK = 48, 4, 256
-RECALL = 0.97
+RECALL, AUDITED = 0.99, 512
+SLICE_VECTORS = 100_000
 
 
 def search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,12 +134,31 @@ def _build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
             "dims": [key[0]],
             "shard": [key[1]],
             "ids": [rows["id"].to_numpy(np.int64).tobytes()],
+            "copies": [rows["copies"].to_numpy(np.int64).tobytes()],
             "vectors": [b"".join(rows["vector"])],
             "layers": [[layer.astype(np.int32).tobytes() for layer in layers]],
         }
     )
 
 
+def connecting_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most one link per node that connects the same groups as the links a - b do."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    least = np.arange(len(nodes))
+    while True:
+        lower = np.minimum(least[a], least[b])
+        after = least.copy()
+        np.minimum.at(after, a, lower)
+        np.minimum.at(after, b, lower)
+        after = after[after]
+        if (after == least).all():
+            break
+        least = after
+    moved = least != np.arange(len(nodes))
+    return nodes[least[moved]], nodes[moved]
+
+
 def _search_shard(least: float):
     def matches(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Query and vector numbers whose similarity reaches least; full beams are doubled."""
@@ -159,33 +180,49 @@ def _search_shard(least: float):
 
     def run(key: tuple, queries: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(graph):
-            return pd.DataFrame({"src": [], "dst": []})
+            return pd.DataFrame({"src": [], "dst": [], "n": []})
         dims = key[0]
         exact = _read(graph["vectors"], dims)
         vectors = exact.astype(np.float32)
         layers = [np.frombuffer(layer, dtype=np.int32).reshape(-1, LINKS).astype(np.int64) for layer in graph["layers"][0]]
-        ids, own = np.frombuffer(graph["ids"][0], dtype=np.int64), queries["id"].to_numpy(np.int64)
+        ids, copies = (np.frombuffer(graph[c][0], dtype=np.int64) for c in ("ids", "copies"))
+        own = queries["id"].to_numpy(np.int64)
         precise = _read(queries["vector"], dims)
         rough = precise.astype(np.float32)
-        audit = np.linspace(0, len(rough) - 1, min(len(rough), 128)).astype(int)
-        truth = np.argsort(-(rough[audit] @ vectors.T), axis=1)[:, :3]
-        beam = BEAM
-        while beam < len(vectors):
-            found, _ = _descend(vectors, layers, rough[audit], beam)
-            if (truth[:, :, None] == found[:, None, :]).any(axis=2).mean() >= RECALL:
-                break
-            beam *= 2
-        pairs = []
+        beam = _audited_beam(vectors, layers, rough, least)
+        count, links = np.zeros(len(own), dtype=np.int64), [np.zeros((2, 0), dtype=np.int64)]
         for query, at in matches(vectors, layers, rough, beam):
-            close = np.einsum("ij,ij->i", precise[query], exact[at]) >= least + 1e-4
-            a, b = own[query[close]], ids[at[close]]
-            pairs.append(np.stack((np.minimum(a, b), np.maximum(a, b)), axis=1)[a != b])
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pd.DataFrame({"src": found[:, 0], "dst": found[:, 1]})
+            close = (np.einsum("ij,ij->i", precise[query], exact[at]) >= least + 1e-4) & (own[query] != ids[at])
+            query, at = query[close], at[close]
+            np.add.at(count, query, copies[at])
+            links.append(np.stack(connecting_links(own[query], ids[at])))
+        src, dst = connecting_links(*np.concatenate(links, axis=1))
+        some = count > 0
+        return pd.DataFrame(
+            {
+                "src": np.concatenate((src, own[some])),
+                "dst": np.concatenate((dst, own[some])),
+                "n": np.concatenate((np.zeros(len(src), dtype=np.int64), count[some])),
+            }
+        )
 
     return run
 
 
+def _audited_beam(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float) -> int:
+    """A beam that finds the closest matches of evenly chosen queries, as an exhaustive search does."""
+    chosen = queries[np.linspace(0, len(queries) - 1, min(len(queries), AUDITED)).astype(int)]
+    near = chosen @ vectors.T
+    closest = np.argsort(-near, axis=1)[:, :3]
+    match = np.take_along_axis(near, closest, axis=1) >= least
+    beam = BEAM
+    while beam < len(vectors) and match.any():
+        found, _ = _descend(vectors, layers, chosen, beam)
+        if (closest[:, :, None] == found[:, None, :]).any(axis=2)[match].mean() >= RECALL:
+            break
+        beam *= 2
+    return beam
+
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -225,11 +262,11 @@ def link_vectors(
     units = given.mapInArrow(_unit_vectors, "id long, dims int, vector binary")
     units = units.groupBy("id").agg(F.max(F.struct("dims", "vector")).alias("unit")).select("id", "unit.*", F.md5("unit.vector").alias("key")).checkpoint()
     equal = units.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    heads = units.drop("key").join(equal.select(F.col("head").alias("id")), "id").checkpoint()
-    links = _links(heads, equal.count(), least_cosine, shard_vectors)
+    heads = units.drop("key").join(equal.select(F.col("head").alias("id"), "copies"), "id").checkpoint()
+    found = _search(heads, equal.count(), least_cosine, shard_vectors)
 
-    ends = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    others = ends.join(equal.select(F.col("head").alias("dst"), "copies"), "dst").groupBy(F.col("src").alias("head")).agg(F.sum("copies").alias("others"))
+    others = found.filter("n > 0").groupBy(F.col("src").alias("head")).agg(F.sum("n").alias("others"))
+    links = found.filter("n = 0").select("src", "dst")
     groups = connected_components(links).withColumnRenamed("node", "head")
     known = equal.join(others, "head", "left").join(groups, "head", "left").select(
         "key", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "head").alias("component")
@@ -242,21 +279,21 @@ def link_vectors(
     )
 
 
-def _links(units: DataFrame, n: int, least_cosine: float, shard_vectors: int) -> DataFrame:
-    """Pairs src < dst of the n unit vectors whose cosine reaches least_cosine."""
-    shards, slices = max(6, ceil(n / shard_vectors)), max(2, ceil(n / 10_000))
+def _search(units: DataFrame, n: int, least_cosine: float, shard_vectors: int) -> DataFrame:
+    """src, dst and n: links that connect the n unit vectors with a cosine of least_cosine or more (n is 0), and their number in a shard for each (src = dst)."""
+    shards, slices = max(6, ceil(n / shard_vectors)), max(2, ceil(n / SLICE_VECTORS))
     place = F.xxhash64("id", F.lit("shard"))
     dealt = units.withColumn("place", place).withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
     graphs = dealt.groupBy("dims", "shard").applyInPandas(
-        _build, "dims int, shard int, ids binary, vectors binary, layers array<binary>"
+        _build, "dims int, shard int, ids binary, copies binary, vectors binary, layers array<binary>"
     ).checkpoint()
-    searched = units.withColumn("slice", F.pmod(F.xxhash64("id", F.lit("slice")), F.lit(slices)).cast("int")).withColumn(
+    searched = units.drop("copies").withColumn("slice", F.pmod(F.xxhash64("id", F.lit("slice")), F.lit(slices)).cast("int")).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     )
-    copies = graphs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    whole = graphs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     keys = ("dims", "shard", "slice")
-    links = searched.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInPandas(_search_shard(least_cosine - 1e-4), "src long, dst long")
-    return links.distinct().checkpoint()
+    found = searched.groupBy(*keys).cogroup(whole.groupBy(*keys)).applyInPandas(_search_shard(least_cosine - 1e-4), "src long, dst long, n long")
+    return found.checkpoint()
 
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

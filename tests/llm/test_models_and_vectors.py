@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from faretrail.llm.cotraining import quality_scores
-from faretrail.llm.vector_graphs import link_vectors
+from faretrail.llm.vector_graphs import connecting_links, link_vectors
 
 
 def test_classifier_rejects_poor_documents_and_keeps_good_ones(spark):
@@ -54,3 +54,22 @@ def test_equal_vectors_are_counted_and_share_a_component(spark):
     assert got[3] == (40, 3, True)
     assert all(got[i] == (40, 3, False) for i in range(5, 45))
     assert got[50] == (0, 50, True)
+
+
+def test_connecting_links_keep_the_groups():
+    draw = np.random.default_rng(5)
+    a, b = draw.integers(0, 400, 300) * 7, draw.integers(0, 400, 300) * 7
+
+    def groups(pairs):
+        of = {x: x for x in {*a.tolist(), *b.tolist()}}
+        for x, y in pairs:
+            low, high = sorted((of[x], of[y]))
+            of = {k: low if v == high else v for k, v in of.items()}
+        return of
+
+    src, dst = connecting_links(a, b)
+    assert len(src) < len(a) and groups(zip(src.tolist(), dst.tolist())) == groups(zip(a.tolist(), b.tolist()))
+
+
+def test_no_vectors(spark):
+    assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
