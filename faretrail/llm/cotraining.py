@@ -136,8 +136,9 @@ def quality_scores(
 
     vocabulary = telling_words(picked.filter("NOT held"), settings)
     labelled, held = (vocabulary.transform(rows).drop("tokens").coalesce(4).checkpoint() for rows in (picked.filter("NOT held"), picked.filter("held")))
-    every = vocabulary.transform(features(given)).drop("tokens").checkpoint()
-    pool = every.join(F.broadcast(known.select("id")), "id", "left_anti")
+    marked = features(given).join(F.broadcast(known.select("id", F.lit(True).alias("known"))), "id", "left")
+    every = vocabulary.transform(marked).drop("tokens").checkpoint()
+    pool = every.filter("known IS NULL").drop("known")
     words, page = _fit(labelled, "words", 0.0003), _fit(labelled, "page", 0.0005)
     for _ in range(settings.rounds):
         guessed = _scored(pool, words, page)
