@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import checkpoint_dir
+from ..sources.lookups import lookup_join
 from .word_hashes import mix, powers, text_chunks
 
 ANCHOR_BYTES = 32
@@ -177,7 +178,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     found = blocks.join(shared.drop("copies"), "core").checkpoint()
 
     differing = found.filter("NOT alike").groupBy("core", "full").agg(F.min(F.struct("key", "start", "n")).alias("at"), F.count(F.lit(1)).alias("copies"))
-    pieces = differing.select("core", "full", "at.*").join(texts.select("key", "text").dropDuplicates(["key"]), "key")
+    differing = differing.checkpoint()
+    holders = lookup_join(texts.select("key", "text"), differing.select("at.key").distinct(), "key", "left_semi")
+    pieces = differing.select("core", "full", "at.*").join(holders.dropDuplicates(["key"]), "key")
     pieces = pieces.select("core", "full", "n", F.expr(f"substring(text, start + 1, n + {min_length - 1})").alias("text"))
     partly = _repeated_ranges(pieces.mapInArrow(_start_prints(min_length), "core long, full long, at int, print long"))
     ranges = partly.union(differing.filter("copies > 1").select("core", "full", F.lit(0).alias("low"), (F.col("at.n") - 1).alias("high")))
