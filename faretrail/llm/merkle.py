@@ -1,7 +1,7 @@
 """Document fingerprints that are Merkle trees over sections, paragraphs and short runs of words.
 
-A paragraph is a line, cut into runs of up to eight words; eight paragraphs
-make a section. A run's node is its hash, a section's node hashes the nodes
+A paragraph is a line, cut into runs of up to eight words; the paragraphs up to
+one whose hash marks an end make a section. A run's node is its hash, a section's node hashes the nodes
 below it, and the root hashes the sections. Equal roots mean equal texts; where
 two trees differ, the sections and runs that differ show where the texts do.
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import checkpoint_dir
 
 RUN = r"\s*(?:\S+\s*){1,8}|\s+"
-SECTION_PARAGRAPHS = 8
+SECTION_ENDS = ("0", "1")
 
 
 def _runs(paragraph: Column) -> Column:
@@ -32,12 +32,19 @@ def _section(paragraphs: Column) -> Column:
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of a text column. A null text counts as empty."""
+    """Add the fingerprint of a text column. A null text counts as empty.
+
+    A section ends after a paragraph whose hash begins with one of SECTION_ENDS,
+    one in eight on average, so an inserted paragraph moves no later section.
+    """
     rows = rows.withColumn("_paragraphs", F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _runs))
-    starts = F.sequence(F.lit(1), F.size("_paragraphs"), F.lit(SECTION_PARAGRAPHS))
-    rows = rows.withColumn("_sections", F.transform(starts, lambda i: _section(F.slice("_paragraphs", i, SECTION_PARAGRAPHS))))
+    last = F.size("_paragraphs")
+    ends = F.transform("_paragraphs", lambda p, i: F.when(F.left(p["full"], F.lit(1)).isin(*SECTION_ENDS) | (i == last - 1), i + 1))
+    rows = rows.withColumn("_ends", F.array_compact(ends))
+    before = lambda k: F.coalesce(F.get("_ends", k - 1), F.lit(0))
+    rows = rows.withColumn("_sections", F.transform("_ends", lambda end, k: _section(F.slice("_paragraphs", before(k) + 1, end - before(k)))))
     root = F.left(F.sha2(F.array_join("_sections.node", "|"), 256), F.lit(32))
-    return rows.withColumn(name, F.concat_ws("|", root, F.array_join("_sections.text", "|"))).drop("_paragraphs", "_sections")
+    return rows.withColumn(name, F.concat_ws("|", root, F.array_join("_sections.text", "|"))).drop("_paragraphs", "_ends", "_sections")
 
 
 def _leaves(fingerprint: Column) -> Column:

@@ -9,13 +9,14 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
 from faretrail.llm.byte_pair import SPLIT, BytePairEncoder, encode_documents, read_ranks
 from faretrail.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 from faretrail.llm.licenses import PHRASES, scan_licenses
 from faretrail.llm.line_runs import remove_repeated_lines
-from faretrail.llm.merkle import fingerprint_edits
+from faretrail.llm.merkle import RUN, changed_sections, fingerprint_edits, with_fingerprint
 from faretrail.llm.mixing import mix_sources, mixed_documents
 from faretrail.llm.repeated_substrings import _start_prints, remove_repeated_strings
 from faretrail.llm.unigram_counts import PieceCounter, count_tokens
@@ -125,6 +126,11 @@ def test_documents_left_without_text_are_dropped(spark):
     assert kept == {1: text, 4: "own", 5: "", 6: None}
 
 
+def alike(a, b):
+    runs = [{run for line in text.split("\n") for run in re.findall(RUN, line, re.ASCII)} for text in (a, b)]
+    return 1.0 if a == b else 2 * len(runs[0] & runs[1]) / max(1, len(runs[0]) + len(runs[1]))
+
+
 def test_fingerprints_tell_equal_texts_and_edits(spark, texts):
     rows = {r["doc_id"]: r for r in fingerprint_edits(frame(spark, texts)).collect()}
     order = sorted(texts)
@@ -133,11 +139,36 @@ def test_fingerprints_tell_equal_texts_and_edits(spark, texts):
         half = len(text) // 2
         edited = text[: len(text) - half] + following[:half]
         assert (rows[i]["n_chars"], rows[i]["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= rows[i]["near_next"] <= 1 and 0 <= rows[i]["near_edited"] <= 1
+        assert rows[i]["near_next"] == pytest.approx(alike(text, following))
+        assert rows[i]["near_edited"] == pytest.approx(alike(text, edited))
         assert (rows[i]["fingerprint"] == rows[i]["edited_fingerprint"]) == (text == edited)
     assert len({r["fingerprint"] for r in rows.values()}) == len({t or "" for _, t in texts})
 
 
+def test_fingerprints_locate_edits(spark):
+    lines = [f"paragraph {i} of the text" for i in range(100)]
+    edits = {"same": lines, "changed": lines[:50] + ["other words"] + lines[51:], "inserted": lines[:50] + ["a new line"] + lines[50:], "last": lines[:-1]}
+    rows = spark.createDataFrame([(name, "\n".join(lines), "\n".join(edited)) for name, edited in edits.items()], "name string, a string, b string")
+    rows = with_fingerprint(with_fingerprint(rows, "a", "fa"), "b", "fb")
+    sections = F.size(F.split("fa", r"\|")) - 1
+    found = {r["name"]: r for r in rows.select("name", changed_sections(F.col("fa"), F.col("fb")).alias("at"), sections.alias("n")).collect()}
+    assert found["same"]["at"] == [] and found["same"]["n"] > 5
+    assert 1 <= len(found["changed"]["at"]) <= 2 and 1 <= len(found["inserted"]["at"]) <= 2
+    assert 0 < found["inserted"]["at"][0] < found["inserted"]["n"] - 1
+    assert all(at >= found["last"]["n"] - 2 for at in found["last"]["at"])
+
+
+def test_each_source_comes_within_a_document_of_its_target(spark):
+    pick = random.Random(6)
+    rows = [(i, "word " * pick.randrange(1, 50), pick.choice("aaaaabbc"), "k", 1) for i in range(600)]
+    source = {r[0]: r[2] for r in rows}
+    taken, target = Counter(), {}
+    for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect():
+        taken[source[r["doc_id"]]] += r["taken"]
+        target[source[r["doc_id"]]] = r["target"]
+    assert len(target) == 3 and all(abs(taken[s] - target[s]) <= 50 for s in target)
+
+
 def test_mix_meets_its_targets(spark, texts):
     docs = frame(spark, texts)
     rows = mix_sources(docs).collect()
@@ -201,6 +232,22 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, texts):
     assert time.process_time() - start < 60
 
 
+def test_unigram_counts_equal_the_library_with_and_without_ties():
+    tokenizers = pytest.importorskip("tokenizers")
+    pick = random.Random(2)
+    for ties in (True, False) * 10:
+        pieces = {c: -pick.choice([5, 6, 7.5, 8]) for c in "▁abcd"}
+        for _ in range(40):
+            piece = pick.choice(["", "", "▁"]) + "".join(pick.choice("abcd") for _ in range(pick.choice([2, 3, 4])))
+            pieces[piece] = -pick.choice([4, 6, 7, 9.5, 11]) if ties else -pick.uniform(4, 14)
+        library = tokenizers.Tokenizer(tokenizers.models.Unigram([("<unk>", 0.0), *pieces.items()], 0, False))
+        library.pre_tokenizer = tokenizers.pre_tokenizers.Metaspace()
+        counter = PieceCounter(pieces)
+        for _ in range(100):
+            text = " ".join("".join(pick.choice("abcd") for _ in range(pick.choice([1, 3, 9, 30]))) for _ in range(pick.choice([1, 4])))
+            assert counter.count(text) == len(library.encode(text).ids)
+
+
 def test_unigram_counts_equal_an_exhaustive_search(spark):
     pieces = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -3.0, "▁ab": -4.0, "ba": -3.0, "aba": -7.0}
 
