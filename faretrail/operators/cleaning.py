@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, FEATURE_COLUMNS, CleaningRules, TripColumns
+from ..config import DEFAULT_COLUMNS, DEFAULT_RULES, FEATURE_COLUMNS, CleaningRules, TripColumns, checkpoint_dir
 from ..functions import features as fx
 from ..functions.predicates import (
     amounts_acceptable,
@@ -19,6 +19,7 @@ from ..functions.predicates import (
     trip_is_valid,
     within_limits,
 )
+from ..sources.lookups import BROADCAST_ROW_LIMIT
 
 
 def _survivor_struct(df: DataFrame, cols: TripColumns):
@@ -57,6 +58,30 @@ def dedup_trips(
     return grouped.select(*out)
 
 
+def dedup_repeated_trips(
+    df: DataFrame,
+    cols: TripColumns = DEFAULT_COLUMNS,
+    max_repeated_keys: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """The rows of dedup_trips, shuffling only trips that may be repeated.
+
+    Hashes of the trip keys are counted first. A row whose hash occurs once has
+    no copy and stays where it is read; only the others are grouped. That moves
+    a hash per trip in place of the whole row, but reads the feed three times,
+    once for the key columns alone: use it where the network costs more than
+    reading. If more than max_repeated_keys hashes repeat, they are not
+    broadcast and all rows are grouped.
+    """
+    checkpoint_dir(df.sparkSession)
+    key_hash = F.xxhash64(*cols.key)
+    repeated = df.groupBy(key_hash.alias("_repeated_hash")).count().filter("count > 1").select("_repeated_hash").checkpoint()
+    if repeated.count() > max_repeated_keys:
+        return dedup_trips(df, cols)
+    is_repeated = key_hash == F.col("_repeated_hash")
+    single, copies = (df.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(dedup_trips(copies, cols))
+
+
 def drop_critical_nulls(df: DataFrame, cols: TripColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Rows where no critical column (times, zones, fare, total, distance) is null or NaN."""
     return df.filter(has_critical_values(df, cols))

@@ -24,6 +24,7 @@ from ..config import DEFAULT_COLUMNS, TripColumns
 SPLIT_DATE = "2025-03-01"
 TEST_END = "2025-04-01"
 FIT_PARTITIONS = 64
+FIT_PARTITION_ROWS = 1_000_000
 
 
 def _split(silver: DataFrame, split_date: str, test_end: str):
@@ -34,9 +35,10 @@ def _split(silver: DataFrame, split_date: str, test_end: str):
 
 
 def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, out: str, key, params: dict):
-    # The learner samples split points by row position, so rows get a fixed order in fixed partitions.
+    # The learner samples split points by row position, so rows get a fixed order in partitions set by their number alone.
     order = [*key, label, *features]
-    train = train.repartition(FIT_PARTITIONS, *key).sortWithinPartitions(*order)
+    partitions = max(FIT_PARTITIONS, train.count() // FIT_PARTITION_ROWS)
+    train = train.repartition(partitions, *key).sortWithinPartitions(*order)
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
     model = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="_prediction", seed=7, **params)
     fitted = Pipeline(stages=[assembler, model]).fit(train)

@@ -176,6 +176,10 @@ def dedup_trips(spark, data_dir):
     return cleaning.dedup_trips(trips(spark, data_dir))
 
 
+def dedup_repeated_trips(spark, data_dir):
+    return cleaning.dedup_repeated_trips(trips(spark, data_dir))
+
+
 def critical_null_drop(spark, data_dir):
     return cleaning.drop_critical_nulls(trips(spark, data_dir))
 

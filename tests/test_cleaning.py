@@ -1,7 +1,10 @@
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import same_rows
 from faretrail.operators import cleaning
 from trip_rows import edge_frame, outcomes
 
@@ -34,6 +37,17 @@ def test_edge_rows_reach_the_expected_stage(spark):
     assert len(silver_ids) + rejected.count() == raw.count()
 
 
+@pytest.mark.parametrize("max_repeated_keys", [1000, 1])
+def test_grouping_only_repeated_trips_changes_no_row(spark, data_root, max_repeated_keys):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "trip_records.parquet"))
+    without_zone = raw.limit(5).withColumn("PULocationID", F.lit(None).cast(raw.schema["PULocationID"].dataType))
+    raw = raw.union(without_zone).union(without_zone)
+    got = cleaning.dedup_repeated_trips(raw, max_repeated_keys=max_repeated_keys)
+    assert got.columns == raw.columns
+    assert same_rows(got.collect(), cleaning.dedup_trips(raw).collect())
+    assert cleaning.dedup_repeated_trips(raw.limit(0)).count() == 0
+
+
 def test_features_follow_whole_second_durations_and_half_up_rounding(spark):
     raw = edge_frame(spark)
     enriched = cleaning.add_trip_features(raw)
