@@ -56,46 +56,52 @@ def _place(id_col: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(id_col), 64 - BITS * LEVELS)
 
 
-def _by_source(rows: DataFrame, sources: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Join rows with the table of sources, which is broadcast if its row count allows."""
+def _by_source(rows: DataFrame, sources: DataFrame, few: bool, condition: Column | None = None, how: str = "inner") -> DataFrame:
+    """Join rows with a table of one row per source at most, which is broadcast if the sources are few."""
     same = F.col("source").eqNullSafe(F.col("of"))
-    small = sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    return rows.join(F.broadcast(sources) if small else sources, same if condition is None else same & condition)
+    return rows.join(F.broadcast(sources) if few else sources, same if condition is None else same & condition, how)
 
 
-def _fill(sized: DataFrame, state: DataFrame, eligible: Column) -> DataFrame:
+def _fill(sized: DataFrame, state: DataFrame, few: bool, eligible: Column) -> DataFrame:
     """Find the hash up to which eligible documents fit into left, and lower left by their sizes.
 
     state has one row per source (of). threshold becomes the hash of the first
     document that no longer fits, last its size; if all fit, threshold is END.
+    Buckets are split until each one in which a budget runs out holds one hash.
     """
     state = state.withColumns({"threshold": F.lit(0).cast("long"), "last": F.lit(0).cast("long")})
     for depth in range(1, LEVELS + 1):
         bits = BITS * (LEVELS - depth)
         inside = F.shiftrightunsigned("place", bits + BITS) == F.shiftrightunsigned("threshold", bits + BITS)
         bucket = F.shiftleft(F.shiftrightunsigned("place", bits), bits).alias("bucket")
-        sums = _by_source(sized, state, inside & eligible).groupBy("of", "left", bucket).agg(F.sum("size").alias("size"))
+        sums = _by_source(sized, state, few, inside & eligible).groupBy("of", "left", bucket).agg(
+            F.sum("size").alias("size"), F.min("place").alias("first"), F.max("place").alias("final")
+        )
         running = sums.withColumn("running", F.sum("size").over(Window.partitionBy("of").orderBy("bucket")))
         before = F.col("running") - F.col("size")
-        over = F.when(F.col("running") > F.col("left"), F.struct("bucket", before.alias("before"), "size"))
+        over = F.when(F.col("running") > F.col("left"), F.struct("bucket", before.alias("before"), "size", "first", "final"))
         edge = running.groupBy(F.col("of").alias("source")).agg(F.min(over).alias("edge"), F.max("running").alias("all"))
+        found = F.when(F.col("edge.first") == F.col("edge.final"), F.col("edge.first")).otherwise(F.col("edge.bucket"))
         state = (
-            state.join(edge, F.col("source").eqNullSafe(F.col("of")), "left")
+            _by_source(state, edge, few, how="left")
             .withColumns(
                 {
                     "left": F.col("left") - F.coalesce("edge.before", "all", F.lit(0)),
-                    "threshold": F.coalesce("edge.bucket", F.when(F.col("threshold") == 0, F.lit(END)).otherwise(F.col("threshold"))),
+                    "threshold": F.coalesce(found, F.when(F.col("threshold") == 0, F.lit(END)).otherwise(F.col("threshold"))),
                     "last": F.coalesce("edge.size", F.lit(0)),
+                    "open": F.coalesce(F.col("edge.first") < F.col("edge.final"), F.lit(False)),
                 }
             )
             .drop("source", "edge", "all")
             .checkpoint()
         )
-    return state
+        if state.filter("open").isEmpty():
+            break
+    return state.drop("open")
 
 
-def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per source (of) with what _copies needs to decide on each document.
+def _thresholds(sized: DataFrame, targets: DataFrame) -> tuple[DataFrame, bool]:
+    """One row per source (of) with what _copies needs to decide on each document, and whether the sources are few.
 
     The documents under a hash threshold are taken once more than the rest. The
     document at the threshold may be long, so what is then left of the budget
@@ -106,14 +112,15 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         "*",
         copies.cast("int").alias("copies"),
         F.greatest(F.lit(0.0), F.col("target") - copies * F.col("source_size")).alias("left"),
-    )
-    state = _fill(sized, state.checkpoint(), F.lit(True)).withColumn("until", F.col("threshold")).withColumn("fits", F.col("left"))
-    state = _fill(sized, state, (F.col("place") > F.col("until")) & (F.col("size") <= F.col("fits")))
+    ).checkpoint()
+    few = state.count() <= BROADCAST_SOURCES
+    state = _fill(sized, state, few, F.lit(True)).withColumn("until", F.col("threshold")).withColumn("fits", F.col("left"))
+    state = _fill(sized, state, few, (F.col("place") > F.col("until")) & (F.col("size") <= F.col("fits")))
     nearer_with = ((F.col("last") > 0) & (F.col("left") * 2 >= F.col("last"))).cast("int")
-    return state.withColumn("threshold", F.col("threshold") + nearer_with).drop("left", "last")
+    return state.withColumn("threshold", F.col("threshold") + nearer_with).drop("left", "last"), few
 
 
-def _mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights, share, most_repeats) -> tuple[DataFrame, DataFrame]:
+def _mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights, share, most_repeats) -> tuple[DataFrame, DataFrame, bool]:
     checkpoint_dir(docs.sparkSession)
     sized = docs.select(
         F.col(id_col).alias("id"),
@@ -122,7 +129,7 @@ def _mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights,
         _place(id_col).alias("place"),
     ).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return sized, _thresholds(sized, source_targets(sources, weights, share, most_repeats))
+    return sized, *_thresholds(sized, source_targets(sources, weights, share, most_repeats))
 
 
 def _copies() -> Column:
@@ -147,8 +154,8 @@ def mix_sources(
     agree. An empty table gives an empty result, and a source without words a
     target of 0.
     """
-    sized, thresholds = _mix(docs, id_col, text_col, source_col, weights, share, most_repeats)
-    return _by_source(sized, thresholds).select(
+    sized, thresholds, few = _mix(docs, id_col, text_col, source_col, weights, share, most_repeats)
+    return _by_source(sized, thresholds, few).select(
         F.col("id").alias(id_col),
         "size",
         "source_size",
@@ -168,14 +175,14 @@ def mixed_documents(
     most_repeats: float = 2.0,
 ) -> DataFrame:
     """The documents of the mix, a document taken twice as two rows, with the columns of docs."""
-    _, thresholds = _mix(docs, id_col, text_col, source_col, weights, share, most_repeats)
+    _, thresholds, few = _mix(docs, id_col, text_col, source_col, weights, share, most_repeats)
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
         _place(id_col).alias("place"),
     )
-    return _by_source(rows, thresholds).select("row", F.explode(F.array_repeat(F.lit(1), _copies()))).select("row.*")
+    return _by_source(rows, thresholds, few).select("row", F.explode(F.array_repeat(F.lit(1), _copies()))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
