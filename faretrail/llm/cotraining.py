@@ -105,9 +105,13 @@ def quality_scores(
     id_col: str = "doc_id",
     text_col: str = "text",
     settings: CoTraining = CoTraining(),
+    each_view: bool = True,
 ) -> DataFrame:
     """Score every document: id_col, content_score, page_score, score (0 to 1) and keep.
 
+    The scores of each view alone need a calibration of their own; without
+    each_view they are left out.
+
     labels holds id_col, quality and toxic (0 or 1); good documents have
     quality 1 and toxic 0. Label rows with nulls are left out; an id labelled
     twice is good only if all its labels are. docs may hold columns lang and
@@ -132,7 +136,8 @@ def quality_scores(
     if len(counts) < 4:
         total = sum(counts.values())
         share = F.lit(sum(n for (_, good), n in counts.items() if good) / total if total else 1.0)
-        return docs.select(id_col, share.alias("content_score"), share.alias("page_score"), share.alias("score"), (share >= settings.keep_from).alias("keep"))
+        alone = [share.alias("content_score"), share.alias("page_score")] if each_view else []
+        return docs.select(id_col, *alone, share.alias("score"), (share >= settings.keep_from).alias("keep"))
 
     vocabulary = telling_words(picked.filter("NOT held"), settings)
     labelled, held = (vocabulary.transform(rows).drop("tokens").coalesce(4).checkpoint() for rows in (picked.filter("NOT held"), picked.filter("held")))
@@ -151,21 +156,14 @@ def quality_scores(
     margins = VectorAssembler(inputCols=["m_words", "m_page"], outputCol="both")
     calibrated = _scored(held, words, page)
     joint = _fit(margins.transform(calibrated), "both", 0.0001)
-    single = {}
-    for view in ("words", "page"):
-        one = VectorAssembler(inputCols=[f"m_{view}"], outputCol=f"one_{view}")
-        single[view] = one, _fit(one.transform(calibrated), f"one_{view}", 0.0001)
     out = joint.transform(margins.transform(_scored(every, words, page)))
-    for one, model in single.values():
-        out = model.transform(one.transform(out))
     score = lambda view: vector_to_array(f"p_{view}")[1]
-    return out.select(
-        F.col("id").alias(id_col),
-        score("one_words").alias("content_score"),
-        score("one_page").alias("page_score"),
-        score("both").alias("score"),
-        (score("both") >= settings.keep_from).alias("keep"),
-    )
+    alone = []
+    for view, name in (("words", "content_score"), ("page", "page_score")) if each_view else ():
+        one = VectorAssembler(inputCols=[f"m_{view}"], outputCol=f"one_{view}")
+        out = _fit(one.transform(calibrated), f"one_{view}", 0.0001).transform(one.transform(out))
+        alone.append(score(f"one_{view}").alias(name))
+    return out.select(F.col("id").alias(id_col), *alone, score("both").alias("score"), (score("both") >= settings.keep_from).alias("keep"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,5 +173,5 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that the classifier accepts. Of rows that share an id, all go if one is rejected."""
-    rejected = quality_scores(docs, labels, id_col, text_col).filter("NOT keep").select(id_col).distinct()
+    rejected = quality_scores(docs, labels, id_col, text_col, each_view=False).filter("NOT keep").select(id_col).distinct()
     return docs.join(rejected, id_col, "left_anti")
