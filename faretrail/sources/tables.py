@@ -76,6 +76,10 @@ class TableStore:
         path = jvm.org.apache.hadoop.fs.Path(text)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def has_files(self, location: str) -> bool:
+        path, fs = self._fs_path(location)
+        return fs.exists(path)
+
     def _marker_path(self, role: str) -> str:
         return f"{self.settings.root.rstrip('/')}/{self.settings.namespace}/_markers/{self.settings.name(role)}"
 

@@ -3,7 +3,11 @@
 Every job reads the folder as a file stream with a declared schema (the feed's
 stored one), keeps its progress and any state in a checkpoint, and runs until
 the files present are processed (trigger availableNow); started again, it
-resumes from the checkpoint and reads only files it has not seen.
+resumes from the checkpoint and reads only files it has not seen. All files
+present form one micro-batch, because every batch has a fixed cost and a merge
+rewrites its table: taken one by one, a backlog of n files would rewrite it n
+times. files_per_batch makes the batches smaller where a long one must not be
+repeated after a stop.
 
 Sinks are written per micro-batch in an idempotent way (a batch that is
 replayed after a stop rewrites the same output), so rows are neither lost nor
@@ -32,9 +36,11 @@ def _null_safe(left: DataFrame, right: DataFrame, key) -> F.Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
 
-def trip_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A folder's Parquet files (or one file) as a stream, a few files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def trip_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A folder's Parquet files (or one file) as a stream, files_per_batch of them (all if None) per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
@@ -48,16 +54,24 @@ def run_until_caught_up(writer, checkpoint: str):
     return query
 
 
+def _read_batches(store: TableStore, location: str, schema: StructType) -> DataFrame:
+    """The rows in the batch_id folders at location, with batch_id; none before the first batch."""
+    columns = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+    if not store.has_files(location):
+        return store.spark.createDataFrame([], columns)
+    return store.spark.read.schema(columns).parquet(location)
+
+
 def _check_batch_files(batch: DataFrame, required=REQUIRED_COLUMNS) -> None:
     """Fail the batch when one of its files lacks a required column.
 
     A declared schema would silently fill a missing column with nulls, so the
-    footer of each file in the batch (at most files_per_batch of them) is
-    checked before anything is written.
+    footer of each file that has a required column without any value is checked
+    before anything is written.
     """
     spark = batch.sparkSession
-    files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
-    for f in files:
+    values = batch.groupBy(F.input_file_name().alias("file")).agg(F.least(*[F.count(c) for c in required]).alias("fewest"))
+    for (f,) in values.filter("fewest = 0").select("file").collect():
         missing = missing_required(spark.read.parquet(f), required)
         if missing:
             raise MissingColumnsError(f"{f} lacks required columns: {', '.join(missing)}")
@@ -160,19 +174,6 @@ def hourly_counts_stream(
 # Silver: the best copy of each key, cleaned, upserted by key.
 
 
-def _best_rows(stream: DataFrame, cols: TripColumns) -> DataFrame:
-    """Per trip key, the best copy seen so far (silver's survivor order).
-
-    A streaming aggregation: its state keeps one row per key, and in update
-    mode each batch emits only the keys whose best copy changed.
-    """
-    key = list(cols.key)
-    order = [c for c in cols.survivor_order if c in stream.columns]
-    others = [c for c in stream.columns if c not in key and c not in order]
-    best = stream.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in order + others])).alias("_best"))
-    return best.select(*[F.col(c) if c in key else F.col(f"_best.{c}").alias(c) for c in stream.columns])
-
-
 def silver_stream(
     spark: SparkSession,
     folder: str,
@@ -180,38 +181,36 @@ def silver_stream(
     store: TableStore,
     cols: TripColumns = DEFAULT_COLUMNS,
     rules: CleaningRules = DEFAULT_RULES,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Keep silver (and the daily gold metrics) current as raw files arrive.
 
-    For every key whose best copy changed, the old silver row is removed and
-    the new copy is cleaned and inserted if it passes; so the table equals
-    silver over all rows read so far, in any arrival order. The daily gold
-    table is recomputed from the new silver in the same batch. Returns
-    (silver, daily metrics).
+    The best copy of every key read so far is stored beside silver. Each batch
+    competes with these copies by silver's survivor order, and silver is cleaned
+    from the new ones; so the table equals silver over all rows read so far, in
+    any arrival order, and no key's copy is held in memory between batches. The
+    daily gold table is recomputed from the new silver in the same batch.
+    Returns (silver, daily metrics).
     """
-    key = list(cols.key)
-    best = _best_rows(trip_stream(spark, folder, schema, files_per_batch), cols)
     table = VersionedTable(store, "stream_silver")
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.current_version() == str(batch_id):
             return
-        cleaned = cleaning.clean_survivors(updates, cols, rules)
-        prev = table.read("silver")
-        if prev is None:
-            merged = cleaned
-        else:
-            changed = updates.select(*key)
-            merged = prev.join(changed, _null_safe(prev, changed, key), "left_anti").unionByName(cleaned)
-        # The daily metrics are computed from the stored new silver, and both
-        # become current together.
+        best = table.read("survivors")
+        # Silver and the daily metrics are computed from the stored parts
+        # before them, and all become current together.
         table.write(
-            {"silver": merged, "daily": lambda written: metrics.daily_metrics(written("silver"), cols)},
+            {
+                "survivors": cleaning.dedup_trips(batch if best is None else best.unionByName(batch), cols),
+                "silver": lambda written: cleaning.clean_survivors(written("survivors"), cols, rules),
+                "daily": lambda written: metrics.daily_metrics(written("silver"), cols),
+            },
             str(batch_id),
         )
 
-    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(upsert), store.settings.checkpoint("silver"))
+    stream = trip_stream(spark, folder, schema, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(upsert), store.settings.checkpoint("silver"))
     silver = table.read("silver")
     daily = table.read("daily")
     if silver is None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import same_rows
 from faretrail.config import TableSettings
-from faretrail.operators import cleaning, revisions
+from faretrail.operators import cleaning, metrics, revisions
 from faretrail.sources.feeds import MissingColumnsError
 from faretrail.sources.tables import TableStore
 from faretrail.streaming import jobs as streams
@@ -60,6 +60,23 @@ def test_silver_stream_equals_batch_silver_in_any_arrival_order(spark, trips, sc
         assert daily.agg(F.sum("total_trips")).first()[0] == len(expected)
 
 
+def _batches(store, job):
+    return len([f for f in os.listdir(os.path.join(store.settings.checkpoint(job), "commits")) if f.isdigit()])
+
+
+def test_daily_stream_follows_a_replaced_survivor(spark, trips, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    parts = _pieces(trips, 3)
+    _land(parts, folder)
+    store = TableStore(spark, TableSettings(root=scratch_dir, namespace="daily"))
+    streams.silver_stream(spark, folder, trips.schema, store)
+    _land([trips.withColumn("total_amount", F.col("total_amount") + 1000)], folder)
+    _, daily = streams.silver_stream(spark, folder, trips.schema, store)
+    assert _batches(store, "silver") == 2
+    raised = cleaning.silver_trips(trips.unionByName(trips.withColumn("total_amount", F.col("total_amount") + 1000)))
+    assert same_rows(daily.collect(), metrics.daily_metrics(raised).collect())
+
+
 def test_dedup_stream_passes_each_key_once(spark, trips, scratch_dir):
     folder = os.path.join(scratch_dir, "dd")
     _land(_pieces(trips, 3), folder)
