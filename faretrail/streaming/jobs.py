@@ -116,20 +116,27 @@ def dedup_stream(
     schema: StructType,
     store: TableStore,
     cols: TripColumns = DEFAULT_COLUMNS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Pass the first copy of every trip key; later copies are dropped.
+    """Pass one copy of every trip key, from the first batch that has it; later copies are dropped.
 
-    The seen keys live in the checkpointed state store (no watermark: a key is
-    remembered for good, however late a copy arrives). The Parquet file sink
-    commits each batch's files atomically through its metadata log.
+    The keys seen are those of the rows passed so far (a key is remembered for
+    good, however late a copy arrives), so they are joined from disk and need
+    not fit in memory. Each batch is written to its own batch_id folder, and
+    compared with earlier ones only, so a replayed batch passes the same keys.
     """
-    stream = trip_stream(spark, folder, schema, files_per_batch).dropDuplicates(list(cols.key))
-    path = store.settings.path("stream_dedup")
-    run_until_caught_up(
-        stream.writeStream.format("parquet").option("path", path), store.settings.checkpoint("dedup")
-    )
-    return spark.read.parquet(path)
+    key = list(cols.key)
+    passed = store.settings.path("stream_dedup")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        seen = _read_batches(store, passed, schema).filter(F.col("batch_id") < batch_id).select(*key)
+        copies = batch.dropDuplicates(key)
+        fresh = copies.join(seen, _null_safe(copies, seen, key), "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{passed}/batch_id={batch_id}")
+
+    stream = trip_stream(spark, folder, schema, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(land), store.settings.checkpoint("dedup"))
+    return _read_batches(store, passed, schema).drop("batch_id")
 
 
 # Hourly counts: windows updated as late rows arrive.

@@ -77,6 +77,33 @@ def test_daily_stream_follows_a_replaced_survivor(spark, trips, scratch_dir):
     assert same_rows(daily.collect(), metrics.daily_metrics(raised).collect())
 
 
+@pytest.mark.parametrize("job", ["dedup"])
+def test_stream_takes_a_backlog_as_one_batch(spark, trips, data_root, scratch_dir, job):
+    source = trips
+    if job == "revision_upsert":
+        source = spark.read.parquet(os.path.join(data_root, "sf0.001", "trip_revisions.parquet"))
+    folder = os.path.join(scratch_dir, "in")
+    _land(_pieces(source, 3), folder)
+    store = TableStore(spark, TableSettings(root=scratch_dir, namespace=job))
+    base = [cleaning.silver_trips(trips)] if job == "revision_upsert" else []
+    run = getattr(streams, {"bronze_append": job, "dedup": "dedup_stream"}.get(job, f"{job}_stream"))
+    run(spark, folder, source.schema, *base, store)
+    assert _batches(store, job) == 1
+
+
+def test_dedup_stream_remembers_keys_across_batches_and_runs(spark, trips, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    parts = _pieces(trips, 3)
+    _land([parts[0], parts[1], parts[0]], folder)
+    store = TableStore(spark, TableSettings(root=scratch_dir, namespace="again"))
+    streams.dedup_stream(spark, folder, trips.schema, store, files_per_batch=1)
+    _land([parts[1], parts[2]], folder)
+    out = streams.dedup_stream(spark, folder, trips.schema, store)
+    key = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
+    assert out.columns == trips.columns
+    assert out.count() == trips.select(*key).distinct().count() == out.select(*key).distinct().count()
+
+
 def test_dedup_stream_passes_each_key_once(spark, trips, scratch_dir):
     folder = os.path.join(scratch_dir, "dd")
     _land(_pieces(trips, 3), folder)
