@@ -64,6 +64,19 @@ def _batches(store, job):
     return len([f for f in os.listdir(os.path.join(store.settings.checkpoint(job), "commits")) if f.isdigit()])
 
 
+def test_silver_stream_takes_a_backlog_as_one_batch_and_later_files_as_another(spark, trips, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    parts = _pieces(trips, 4)
+    _land(parts[:3], folder)
+    store = TableStore(spark, TableSettings(root=scratch_dir, namespace="backlog"))
+    streams.silver_stream(spark, folder, trips.schema, store)
+    assert _batches(store, "silver") == 1
+    _land(parts[3:], folder)
+    silver, _ = streams.silver_stream(spark, folder, trips.schema, store)
+    assert _batches(store, "silver") == 2
+    assert same_rows(silver.collect(), cleaning.silver_trips(trips).collect())
+
+
 def test_daily_stream_follows_a_replaced_survivor(spark, trips, scratch_dir):
     folder = os.path.join(scratch_dir, "in")
     parts = _pieces(trips, 3)
