@@ -280,7 +280,7 @@ def late_quarantine_stream(
     allowed_delay_hours: float = 24.0,
     progress_quantile: float = 0.99,
     cols: TripColumns = DEFAULT_COLUMNS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     recent_rows: int = 1000,
 ) -> tuple[DataFrame, DataFrame]:
     """Route rows whose pickup is more than the allowed delay behind the
@@ -328,14 +328,4 @@ def late_quarantine_stream(
 
     stream = trip_stream(spark, folder, schema, files_per_batch).select("*", F.col("_metadata").alias("_arrival"))
     run_until_caught_up(stream.writeStream.foreachBatch(route), store.settings.checkpoint("late_quarantine"))
-    out_schema = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
-
-    def read(part: str) -> DataFrame:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{part}")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return spark.createDataFrame([], out_schema)
-        return spark.read.schema(out_schema).parquet(f"{root}/{part}")
-
-    return read("accepted"), read("quarantine")
+    return _read_batches(store, f"{root}/accepted", schema), _read_batches(store, f"{root}/quarantine", schema)
