@@ -90,7 +90,7 @@ def test_daily_stream_follows_a_replaced_survivor(spark, trips, scratch_dir):
     assert same_rows(daily.collect(), metrics.daily_metrics(raised).collect())
 
 
-@pytest.mark.parametrize("job", ["dedup", "hourly_counts", "late_quarantine"])
+@pytest.mark.parametrize("job", ["dedup", "hourly_counts", "late_quarantine", "bronze_append"])
 def test_stream_takes_a_backlog_as_one_batch(spark, trips, data_root, scratch_dir, job):
     source = trips
     if job == "revision_upsert":
@@ -117,6 +117,14 @@ def test_dedup_stream_remembers_keys_across_batches_and_runs(spark, trips, scrat
     assert out.count() == trips.select(*key).distinct().count() == out.select(*key).distinct().count()
 
 
+def test_bronze_append_accepts_a_required_column_without_values(spark, trips, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    blank = trips.limit(5).withColumn("tip_amount", F.lit(None).cast("double"))
+    _land([blank], folder)
+    store = TableStore(spark, TableSettings(root=scratch_dir, namespace="empty_column"))
+    assert streams.bronze_append(spark, folder, trips.schema, store).count() == 5
+
+
 def test_dedup_stream_passes_each_key_once(spark, trips, scratch_dir):
     folder = os.path.join(scratch_dir, "dd")
     _land(_pieces(trips, 3), folder)
