@@ -90,7 +90,7 @@ def test_daily_stream_follows_a_replaced_survivor(spark, trips, scratch_dir):
     assert same_rows(daily.collect(), metrics.daily_metrics(raised).collect())
 
 
-@pytest.mark.parametrize("job", ["dedup", "hourly_counts", "late_quarantine", "bronze_append"])
+@pytest.mark.parametrize("job", ["dedup", "hourly_counts", "late_quarantine", "bronze_append", "revision_upsert"])
 def test_stream_takes_a_backlog_as_one_batch(spark, trips, data_root, scratch_dir, job):
     source = trips
     if job == "revision_upsert":
