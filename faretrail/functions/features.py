@@ -28,7 +28,9 @@ def trip_duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column
     zero or negative for unordered times.
     """
     seconds = F.unix_timestamp(_c(dropoff)) - F.unix_timestamp(_c(pickup))
-    return F.round(seconds / F.lit(60), 2)
+    # Whole seconds never lie halfway between two hundredths of a minute, so the
+    # nearest one is exact without the decimal arithmetic of F.round, which is slow.
+    return F.rint(seconds * F.lit(5) / F.lit(3)) / F.lit(100)
 
 
 def average_speed_mph(distance: str | Column, minutes: str | Column) -> Column:

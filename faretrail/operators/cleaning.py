@@ -51,7 +51,8 @@ def dedup_trips(
     aggs = [F.max(best).alias("_survivor")]
     if copies_column:
         aggs.append(F.count(F.lit(1)).alias(copies_column))
-    grouped = df.groupBy(*key).agg(*aggs)
+    # Rows are sorted by the grouping columns in their order: the times come first, as they differ most.
+    grouped = df.groupBy(*sorted(key, key=lambda c: c not in (cols.pickup, cols.dropoff))).agg(*aggs)
     out = [F.col(c) if c in key else F.col(f"_survivor.{c}").alias(c) for c in df.columns]
     if copies_column:
         out.append(F.col(copies_column))
@@ -149,6 +150,14 @@ def clean_survivors(
     )
 
 
+def flag_silver_trips(
+    deduped: DataFrame, cols: TripColumns = DEFAULT_COLUMNS, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every row with silver's derived columns and in_silver, whether clean_survivors keeps it."""
+    keep = has_critical_values(deduped, cols) & trip_is_valid(cols, rules) & within_limits(cols, rules)
+    return add_trip_features(deduped, cols).withColumn("in_silver", F.coalesce(keep, F.lit(False)))
+
+
 STAGES = ("dedup", "critical_nulls", "validity", "outliers")
 
 

@@ -192,38 +192,40 @@ def silver_stream(
 ) -> tuple[DataFrame, DataFrame]:
     """Keep silver (and the daily gold metrics) current as raw files arrive.
 
-    The best copy of every key read so far is stored beside silver. Each batch
-    competes with these copies by silver's survivor order, and silver is cleaned
-    from the new ones; so the table equals silver over all rows read so far, in
-    any arrival order, and no key's copy is held in memory between batches. The
-    daily gold table is recomputed from the new silver in the same batch.
+    The best copy of every key read so far is stored, marked by whether it
+    belongs to silver. Each batch competes with these copies by silver's survivor
+    order; so the table equals silver over all rows read so far, in any arrival
+    order, and no key's copy is held in memory between batches. Silver is the
+    marked rows, so each batch writes its trips once. The daily gold table is
+    recomputed from the new silver in the same batch.
     Returns (silver, daily metrics).
     """
     table = VersionedTable(store, "stream_silver")
 
+    def silver_of(survivors: DataFrame) -> DataFrame:
+        return survivors.filter("in_silver").drop("in_silver")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.current_version() == str(batch_id):
             return
         best = table.read("survivors")
-        # Silver and the daily metrics are computed from the stored parts
-        # before them, and all become current together.
+        rows = batch if best is None else best.select(*batch.columns).unionByName(batch)
+        # The daily metrics are computed from the stored trips, and both become current together.
         table.write(
             {
-                "survivors": cleaning.dedup_trips(batch if best is None else best.unionByName(batch), cols),
-                "silver": lambda written: cleaning.clean_survivors(written("survivors"), cols, rules),
-                "daily": lambda written: metrics.daily_metrics(written("silver"), cols),
+                "survivors": cleaning.flag_silver_trips(cleaning.dedup_trips(rows, cols), cols, rules),
+                "daily": lambda written: metrics.daily_metrics(silver_of(written("survivors")), cols),
             },
             str(batch_id),
         )
 
     stream = trip_stream(spark, folder, schema, files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(upsert), store.settings.checkpoint("silver"))
-    silver = table.read("silver")
-    daily = table.read("daily")
-    if silver is None:
+    survivors = table.read("survivors")
+    if survivors is None:
         empty = cleaning.add_trip_features(spark.createDataFrame([], schema), cols)
         return empty, metrics.daily_metrics(empty, cols)
-    return silver, daily.orderBy("pickup_date")
+    return silver_of(survivors), table.read("daily").orderBy("pickup_date")
 
 
 # Revisions: the latest revision of each trip wins, in any arrival order.

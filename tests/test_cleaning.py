@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
+from faretrail.functions import features as fx
 from faretrail.operators import cleaning
 from trip_rows import edge_frame, outcomes
 
@@ -153,3 +154,10 @@ def test_outliers_and_silver_split_the_validated_rows(spark):
     out = cleaning.outlier_trips(validated).count()
     kept = cleaning.drop_outliers(validated).count()
     assert out + kept == validated.count()
+
+
+def test_duration_is_minutes_rounded_half_up(spark):
+    start = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    times = spark.range(-90_000, 90_000).select("id", (start + F.make_dt_interval(secs=F.col("id"))).alias("end"))
+    minutes = fx.trip_duration_minutes(start, "end")
+    assert times.filter(minutes != F.round(F.col("id") / 60, 2)).count() == 0

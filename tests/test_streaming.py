@@ -77,6 +77,17 @@ def test_silver_stream_takes_a_backlog_as_one_batch_and_later_files_as_another(s
     assert same_rows(silver.collect(), cleaning.silver_trips(trips).collect())
 
 
+def test_silver_stream_writes_each_trip_once_per_batch(spark, trips, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    _land(_pieces(trips, 2), folder)
+    store = TableStore(spark, TableSettings(root=scratch_dir, namespace="once"))
+    silver, daily = streams.silver_stream(spark, folder, trips.schema, store)
+    version = os.path.join(store.settings.path("stream_silver"), "v=0")
+    stored = {part: spark.read.parquet(os.path.join(version, part)).count() for part in os.listdir(version)}
+    assert sum(stored.values()) == cleaning.dedup_trips(trips).count() + daily.count()
+    assert silver.columns == cleaning.silver_trips(trips).columns
+
+
 def test_daily_stream_follows_a_replaced_survivor(spark, trips, scratch_dir):
     folder = os.path.join(scratch_dir, "in")
     parts = _pieces(trips, 3)
