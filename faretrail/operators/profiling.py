@@ -7,6 +7,8 @@ rows to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,6 +34,8 @@ from ..functions.predicates import all_of, known_key, negative_outside_exempt
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _FLOATING = (FloatType, DoubleType)
+# Statistics of more columns at once exceed the fields for which Spark compiles an aggregation.
+PROFILED_TOGETHER = 6
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -48,27 +52,41 @@ _PROFILE_SCHEMA = (
 
 
 def _profile_specs(df: DataFrame):
-    """(name, index, numeric) of the profiled columns and their aggregates."""
+    """(name, index, numeric) of the profiled columns and the aggregates of each."""
     aggs, specs = [], []
     for i, field in enumerate(df.schema.fields):
         c = F.col(field.name)
         t = field.dataType
         if isinstance(t, _INTEGRAL + _FLOATING):
             x = c.cast("double")
-            aggs += [
-                F.count(x).alias(f"n{i}"),
-                F.avg(x).alias(f"m{i}"),
-                F.stddev_samp(x).alias(f"s{i}"),
-                F.min(x).alias(f"lo{i}"),
-                F.max(x).alias(f"hi{i}"),
-            ]
+            aggs.append(
+                [
+                    F.count(x).alias(f"n{i}"),
+                    F.avg(x).alias(f"m{i}"),
+                    F.stddev_samp(x).alias(f"s{i}"),
+                    F.min(x).alias(f"lo{i}"),
+                    F.max(x).alias(f"hi{i}"),
+                ]
+            )
             specs.append((field.name, i, True))
         elif isinstance(t, StringType):
-            aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+            aggs.append([F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")])
             specs.append((field.name, i, False))
     return specs, aggs
 
 
+def _profile_row(df: DataFrame, specs, aggs) -> DataFrame:
+    """One row with the aggregates of all profiled columns.
+
+    A few columns are aggregated at a time, numbers apart from texts, so that
+    Spark compiles each aggregation; each reads its own columns only.
+    """
+    numbers = [a for a, (_, _, numeric) in zip(aggs, specs) if numeric]
+    groups = [numbers[i : i + PROFILED_TOGETHER] for i in range(0, len(numbers), PROFILED_TOGETHER)]
+    groups.append([a for a, (_, _, numeric) in zip(aggs, specs) if not numeric])
+    return reduce(DataFrame.crossJoin, [df.agg(*sum(group, [])) for group in groups if group])
+
+
 def _profile_rows(wide: DataFrame, specs) -> DataFrame:
     rows = []
     null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
@@ -106,8 +124,8 @@ def _profile_rows(wide: DataFrame, specs) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """count, mean, sample stddev, min and max of every numeric and text column.
 
-    One aggregation pass computes every statistic of every column; the wide
-    row is then turned into one row per column. Timestamps, dates and booleans
+    Every column is read once; the wide row of all statistics is then turned
+    into one row per column. Timestamps, dates and booleans
     are skipped. Numeric min and max are doubles (NaN ranks above numbers, and
     a NaN makes mean and stddev NaN); text columns get min_text and max_text
     in code point order instead. stddev is null below two values.
@@ -115,22 +133,25 @@ def column_profile(df: DataFrame) -> DataFrame:
     specs, aggs = _profile_specs(df)
     if not specs:
         return df.sparkSession.createDataFrame([], _PROFILE_SCHEMA)
-    return _profile_rows(df.agg(*aggs), specs)
+    return _profile_rows(_profile_row(df, specs, aggs), specs)
 
 
 def raw_summaries(df: DataFrame) -> dict[str, DataFrame]:
-    """Shape, null counts and column profile of df from a single scan.
+    """Shape, null counts and column profile of df, computed together.
 
     The one-row aggregate holding every statistic is checkpointed (it is a
     few hundred numbers), and the three summaries are cut from it, so the
-    input is read once instead of three times.
+    input is not read once for each of them.
     """
     from ..config import checkpoint_dir
 
     specs, aggs = _profile_specs(df)
     nulls = [F.count_if(F.col(c).isNull()).cast("bigint").alias(f"z{i}") for i, c in enumerate(df.columns)]
     checkpoint_dir(df.sparkSession)
-    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *nulls, *aggs).checkpoint(eager=True)
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+    if specs:
+        wide = wide.crossJoin(_profile_row(df, specs, aggs))
+    wide = wide.checkpoint(eager=True)
     shape = wide.select(F.col("_rows").alias("n_rows"), F.lit(len(df.columns)).cast("int").alias("n_columns"))
     counts = wide.select(*[F.coalesce(F.col(f"z{i}"), F.lit(0)).alias(c) for i, c in enumerate(df.columns)])
     profile = _profile_rows(wide, specs) if specs else df.sparkSession.createDataFrame([], _PROFILE_SCHEMA)

@@ -74,8 +74,8 @@ def land_bronze_frame(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> LayerResult:
     require_columns(raw, feed="bronze input")
-    # Three full reads of the feed: one aggregation for shape, nulls and the
-    # column profile, one for the repeated keys, one for the sign audit.
+    # Reads of the feed: one for shape and nulls, one for the column profile
+    # (a few columns at a time), one for the repeated keys, one for the sign audit.
     summaries = profiling.raw_summaries(raw)
     audits = {
         "bronze_shape": summaries["shape"],

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from faretrail.operators import profiling
 from trip_rows import edge_frame
 
@@ -28,6 +30,16 @@ def test_column_profile_types_and_nan(spark):
     assert (rows["s"]["min_text"], rows["s"]["max_text"], rows["s"]["mean"]) == ("A", "b", None)
 
 
+def test_profile_of_many_columns_is_compiled(spark, capsys):
+    names = [f"c{i}" for i in range(20)]
+    df = spark.range(10).select(*[(F.col("id") + i).cast("double").alias(name) for i, name in enumerate(names)])
+    profile = profiling.column_profile(df)
+    assert [(r["column_name"], r["count"], r["mean"], r["max"]) for r in profile.collect()] == [(n, 10, i + 4.5, i + 9.0) for i, n in enumerate(names)]
+    profile.explain()
+    steps = [line for line in capsys.readouterr().out.split("Initial Plan")[0].splitlines() if "HashAggregate" in line]
+    assert steps and all("*(" in line.split("HashAggregate")[0] for line in steps)
+
+
 def test_duplicate_rows_put_the_key_first(spark):
     cols = profiling.duplicate_trip_rows(edge_frame(spark)).columns
     assert cols[:5] == ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
